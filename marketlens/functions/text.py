@@ -42,7 +42,7 @@ def contains_any(c: Column, terms: Iterable[str]) -> Column:
 
 def normalise_spaces(c: Column) -> Column:
     """Trim white space at both ends and collapse inner white-space runs to one space."""
-    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "), " ")
+    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "), F.lit(" "))
 
 
 def canonical_text(c: Column) -> Column:
