@@ -11,74 +11,62 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted timestamp text: a date, optionally followed by a space or 'T' and a
-# time of day; only the 'T' form may carry 'Z' or a +HH:mm / -HH:mm offset.
+# Accepted timestamp text: 'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss', or
+# 'yyyy-MM-ddTHH:mm:ss' optionally followed by 'Z' or a +HH:mm / -HH:mm offset.
 TIMESTAMP_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:( )([0-9]{2}:[0-9]{2}:[0-9]{2})|(T)([0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 UINT_PATTERN = r"^[0-9]+$"
 
 
-def _wall_time(c: Column) -> Column:
-    date = F.regexp_extract(c, TIMESTAMP_PATTERN, 1)
-    time = F.concat(F.regexp_extract(c, TIMESTAMP_PATTERN, 3), F.regexp_extract(c, TIMESTAMP_PATTERN, 5))
-    time = F.when(time == "", F.lit("00:00:00")).otherwise(time)
-    return F.concat_ws(" ", date, time).try_cast("timestamp_ntz")
-
+def parse_timestamp(c: Column) -> Column:
+    """UTC wall time, whole seconds, as TIMESTAMP_NTZ; NULL when the text is not an accepted form.
 
-def _offset(c: Column) -> Column:
-    """The text's UTC offset as a day-time interval (zero when absent or 'Z')."""
-    tz = F.regexp_extract(c, TIMESTAMP_PATTERN, 6)
-    has_offset = F.length(tz) == 6
-    sign = F.when(F.substring(tz, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.when(has_offset, F.substring(tz, 2, 2).cast("int") * sign).otherwise(F.lit(0))
-    minutes = F.when(has_offset, F.substring(tz, 5, 2).cast("int") * sign).otherwise(F.lit(0))
-    return F.make_dt_interval(F.lit(0), hours, minutes, F.lit(0))
+    One pattern match validates the shape; the fixed positions then give the
+    date, time and offset by slicing. Independent of the session time zone:
+    the wall time is parsed as NTZ and an offset is subtracted as an interval.
+    """
+    time_part = F.when(F.length(c) >= 19, F.substring(c, 12, 8)).otherwise(F.lit("00:00:00"))
+    wall = F.concat(F.substring(c, 1, 10), F.lit(" "), time_part).try_cast("timestamp_ntz")
+    has_offset = F.length(c) == 25
+    sign = F.when(F.substring(c, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.substring(c, 21, 2).cast("int")
+    minutes = F.substring(c, 24, 2).cast("int")
+    offset_ok = ~has_offset | ((hours <= 23) & (minutes <= 59))
+    shift = F.make_dt_interval(F.lit(0), hours * sign, minutes * sign, F.lit(0))
+    value = F.when(has_offset, wall - shift).otherwise(wall)
+    return F.when(c.rlike(TIMESTAMP_PATTERN) & offset_ok, value)
 
 
 def is_valid_timestamp(c: Column) -> Column:
     """True when ``c`` is one of the accepted forms and names a real calendar time."""
-    offset_ok = F.regexp_extract(c, TIMESTAMP_PATTERN, 6)
-    offset_ok = (F.length(offset_ok) < 6) | (
-        (F.substring(offset_ok, 2, 2).cast("int") <= 23) & (F.substring(offset_ok, 5, 2).cast("int") <= 59)
-    )
-    return F.coalesce(c.rlike(TIMESTAMP_PATTERN) & _wall_time(c).isNotNull() & offset_ok, F.lit(False))
+    return F.coalesce(parse_timestamp(c).isNotNull(), F.lit(False))
 
 
-def parse_timestamp(c: Column) -> Column:
-    """UTC wall time, whole seconds, as TIMESTAMP_NTZ; an offset is converted to UTC.
-
-    Independent of the session time zone: the wall time is parsed as NTZ and
-    the offset subtracted as an interval.
-    """
-    return F.when(is_valid_timestamp(c), _wall_time(c) - _offset(c))
+def parse_double(c: Column) -> Column:
+    """The nearest double of a decimal number; NULL when the text is not one."""
+    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
 
 
 def is_valid_double(c: Column) -> Column:
-    return F.coalesce(c.rlike(DOUBLE_PATTERN) & c.try_cast("double").isNotNull(), F.lit(False))
+    return F.coalesce(parse_double(c).isNotNull(), F.lit(False))
 
 
-def parse_double(c: Column) -> Column:
-    return F.when(is_valid_double(c), c.try_cast("double"))
-
+def parse_uint(c: Column, max_value: int) -> Column:
+    """Plain digits (no sign, point or space) with value at most ``max_value``; NULL otherwise.
 
-def _digits_value(c: Column) -> Column:
-    # Leading zeros are allowed ('007' is 7); more than 19 significant digits
-    # cannot fit any supported width, so they fail the cast and the rule.
-    stripped = F.regexp_replace(c, r"^0+(?=[0-9])", "")
-    return F.when(F.length(stripped) <= 18, stripped.try_cast("long"))
+    Leading zeros are allowed ('007' is 7). Text of more than 18 characters
+    cannot be a value of any supported width, so it is rejected unparsed.
+    """
+    value = F.when(c.rlike(UINT_PATTERN) & (F.length(c) <= 18), c.try_cast("long"))
+    return F.when(value <= F.lit(max_value), value)
 
 
 def is_valid_uint(c: Column, max_value: int) -> Column:
-    """Plain digits (no sign, point or space) whose value is at most ``max_value``."""
-    return F.coalesce(c.rlike(UINT_PATTERN) & (_digits_value(c) <= F.lit(max_value)), F.lit(False))
-
-
-def parse_uint(c: Column, max_value: int) -> Column:
-    return F.when(is_valid_uint(c, max_value), _digits_value(c))
+    return F.coalesce(parse_uint(c, max_value).isNotNull(), F.lit(False))
 
 
 def calendar_days(end: Column, start: Column) -> Column:

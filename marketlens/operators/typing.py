@@ -44,7 +44,11 @@ def _parsed(col: schemas.Column, raw: Column) -> Column:
 
 
 def typed_column(table: schemas.Table, col: schemas.Column, raw: Column | None = None) -> Column:
-    """The core value of one column, raising on a value its rule rejects."""
+    """The core value of one column, raising on a value its rule rejects.
+
+    The value is parsed once; ``raise_error`` sits in the second branch of a
+    ``coalesce`` and runs only for a rejected value.
+    """
     raw = F.col(col.name) if raw is None else raw
     if col.kind == schemas.TEXT:
         out = raw
@@ -54,10 +58,9 @@ def typed_column(table: schemas.Table, col: schemas.Column, raw: Column | None =
         error = F.raise_error(
             F.concat(F.lit(f"{table.name}.{col.name}: value rejected by its typing rule: '"), raw, F.lit("'"))
         )
-        value = F.when(_acceptance(col, raw), _parsed(col, raw)).otherwise(error.cast(col.spark_type))
+        out = F.coalesce(_parsed(col, raw), error.cast(col.spark_type))
         if not col.required:
-            value = F.when(raw == "", F.lit(None).cast(col.spark_type)).otherwise(value)
-        out = value
+            out = F.when(raw == "", F.lit(None).cast(col.spark_type)).otherwise(out)
     return out.cast(col.spark_type).alias(col.core_name)
 
 
