@@ -328,7 +328,12 @@ def regional_gaps_mart(
         items.select("order_id", "seller_id", "freight_value")
         .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
         .groupBy("order_id", F.coalesce("seller_state", F.lit("")).alias("seller_state"))
-        .agg(F.count(F.lit(1)).alias("item_rows"), F.sum("freight_value").alias("freight_sum"))
+        .agg(
+            F.count(F.lit(1)).alias("item_rows"),
+            # Whole cents as longs: sums are exact, so the mean and its
+            # half-even rounding do not depend on the order rows are added in.
+            F.sum(F.rint(F.col("freight_value") * 100).cast("long")).alias("freight_cents"),
+        )
     )
     joined = order_place.join(review_totals(reviews), "order_id", "left").join(item_states, "order_id", "left")
     review_rows = F.coalesce("review_rows", F.lit(1))
@@ -339,7 +344,7 @@ def regional_gaps_mart(
     per_order = joined.groupBy("customer_state", "customer_city", "order_id").agg(
         F.sum(weight).alias("rows"),
         F.sum(F.coalesce("score_sum", F.lit(0)) * item_rows).alias("score_sum"),
-        F.sum(review_rows * F.coalesce("freight_sum", F.lit(0.0))).alias("freight_sum"),
+        F.sum(review_rows * F.coalesce("freight_cents", F.lit(0))).alias("freight_cents"),
         F.sum(F.col("late") * weight).alias("late_rows"),
         F.sum(interstate).alias("interstate_rows"),
         F.max("late").alias("late_order"),
@@ -348,7 +353,7 @@ def regional_gaps_mart(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("rows").alias("rows"),
         F.sum("score_sum").alias("score_sum"),
-        F.sum("freight_sum").alias("freight_sum"),
+        F.sum("freight_cents").alias("freight_cents"),
         F.sum("late_rows").alias("late_rows"),
         F.sum("interstate_rows").alias("interstate_rows"),
         F.sum("late_order").alias("late_orders"),
@@ -367,7 +372,7 @@ def regional_gaps_mart(
         total.cast("long").alias("total_orders"),
         round2(F.col("score_sum") / F.col("rows")).alias("avg_review_score"),
         late_pct.alias("pct_orders_late"),
-        round2(F.col("freight_sum") / F.col("rows")).alias("avg_freight_value"),
+        (F.rint(F.col("freight_cents") / F.col("rows")) / F.lit(100.0)).alias("avg_freight_value"),
         inter_pct.alias("pct_interstate_shipments"),
     )
 
@@ -485,3 +490,89 @@ def run_order_freight_share(spark: SparkSession, folder: str) -> DataFrame:
 def run_yearly_order_rating(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
     return yearly_order_rating(s.core("shop_orders"), s.core("order_reviews"))
+
+
+# --------------------------------------------------------------------------
+# The same figures stated as SQL over the raw tables, for cross-checking
+# with another engine (DuckDB dialect; raw tables registered under their names).
+# --------------------------------------------------------------------------
+
+DELIVERY_IMPACT_SQL = """
+WITH o AS (
+  SELECT order_id, customer_id, order_status,
+         CAST(replace(replace(order_purchase_timestamp, 'T', ' '), 'Z', '') AS TIMESTAMP) AS p,
+         CAST(replace(replace(NULLIF(order_delivered_carrier_date, ''), 'T', ' '), 'Z', '') AS TIMESTAMP) AS c,
+         CAST(replace(replace(NULLIF(order_delivered_customer_date, ''), 'T', ' '), 'Z', '') AS TIMESTAMP) AS d,
+         CAST(replace(replace(order_estimated_delivery_date, 'T', ' '), 'Z', '') AS TIMESTAMP) AS e
+  FROM shop_orders),
+f AS (
+  SELECT order_id,
+         round_even(sum(CAST(freight_value AS DOUBLE)) / (sum(CAST(price AS DOUBLE)) + 0.0001) * 100 * 100, 0) / 100 AS pct
+  FROM order_items GROUP BY order_id)
+SELECT o.order_id, o.customer_id, CAST(coalesce(CAST(r.review_score AS INTEGER), 0) AS INTEGER) AS review_score,
+       o.p AS purchase_date, o.e AS estimated_delivery_date, o.d AS actual_delivery_date,
+       CAST(CASE WHEN o.d IS NOT NULL AND o.d > o.e THEN 1 ELSE 0 END AS INTEGER) AS is_late,
+       CAST(coalesce(date_diff('day', CAST(o.e AS DATE), CAST(o.d AS DATE)), 0) AS BIGINT) AS days_delay,
+       CAST(coalesce(date_diff('day', CAST(o.p AS DATE), CAST(o.c AS DATE)), 0) AS BIGINT) AS seller_handling_days,
+       CAST(coalesce(date_diff('day', CAST(o.c AS DATE), CAST(o.d AS DATE)), 0) AS BIGINT) AS carrier_transit_days,
+       coalesce(f.pct, 0.0) AS freight_value_pct
+FROM o LEFT JOIN order_reviews r ON o.order_id = r.order_id
+       LEFT JOIN f ON o.order_id = f.order_id
+WHERE o.order_status = 'delivered'
+"""
+
+REGIONAL_GAPS_SQL = """
+WITH o AS (
+  SELECT order_id, customer_id,
+         CAST(replace(replace(NULLIF(order_delivered_customer_date, ''), 'T', ' '), 'Z', '') AS TIMESTAMP) AS d,
+         CAST(replace(replace(order_estimated_delivery_date, 'T', ' '), 'Z', '') AS TIMESTAMP) AS e
+  FROM shop_orders),
+j AS (
+  SELECT o.order_id, coalesce(c.customer_state, '') AS cs, coalesce(c.customer_city, '') AS cc,
+         coalesce(CAST(r.review_score AS DOUBLE), 0) AS score, coalesce(CAST(i.freight_value AS DOUBLE), 0) AS freight,
+         CASE WHEN o.d IS NOT NULL AND o.d > o.e THEN 1 ELSE 0 END AS late,
+         CASE WHEN coalesce(c.customer_state, '') <> coalesce(s.seller_state, '') THEN 1 ELSE 0 END AS inter
+  FROM o LEFT JOIN customers c ON o.customer_id = c.customer_id
+         LEFT JOIN order_reviews r ON o.order_id = r.order_id
+         LEFT JOIN order_items i ON o.order_id = i.order_id
+         LEFT JOIN sellers s ON i.seller_id = s.seller_id)
+SELECT cs AS customer_state, cc AS customer_city, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+       round_even(avg(score) * 100, 0) / 100 AS avg_review_score,
+       round_even(sum(late) / count(DISTINCT order_id) * 100 * 100, 0) / 100 AS pct_orders_late,
+       round_even(sum(round_even(freight * 100, 0)) / count(*), 0) / 100 AS avg_freight_value,
+       round_even(sum(inter) / count(*) * 100 * 100, 0) / 100 AS pct_interstate_shipments
+FROM j GROUP BY cs, cc
+"""
+
+SELLER_SCORECARD_SQL = """
+WITH s AS (
+  SELECT i.seller_id, i.order_id, coalesce(CAST(r.review_score AS DOUBLE), 0) AS score,
+         CASE WHEN CAST(replace(replace(NULLIF(o.order_delivered_carrier_date, ''), 'T', ' '), 'Z', '') AS TIMESTAMP)
+                   > CAST(replace(replace(i.shipping_limit_date, 'T', ' '), 'Z', '') AS TIMESTAMP) THEN 1 ELSE 0 END AS late
+  FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.order_id
+                     LEFT JOIN order_reviews r ON i.order_id = r.order_id),
+prior AS (SELECT avg(CAST(review_score AS DOUBLE)) AS c FROM order_reviews)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS item_review_rows, CAST(count(DISTINCT order_id) AS BIGINT) AS total_seller_orders,
+       round_even((count(DISTINCT order_id) * avg(score) + 15 * (SELECT c FROM prior)) / (count(DISTINCT order_id) + 15) * 100, 0) / 100
+         AS seller_bayesian_rating,
+       round_even(sum(late) / count(*) * 100 * 100, 0) / 100 AS seller_late_shipping_rate
+FROM s GROUP BY seller_id
+"""
+
+FREIGHT_SHARE_SQL = """
+SELECT order_id, sum(CAST(price AS DOUBLE)) AS total_price, sum(CAST(freight_value AS DOUBLE)) AS total_freight,
+       round_even(sum(CAST(freight_value AS DOUBLE)) / (sum(CAST(price AS DOUBLE)) + 0.0001) * 100 * 100, 0) / 100
+         AS freight_value_pct
+FROM order_items GROUP BY order_id
+"""
+
+YEARLY_ORDER_RATING_SQL = """
+WITH oy AS (
+  SELECT DISTINCT order_id,
+         CAST(year(CAST(replace(replace(order_purchase_timestamp, 'T', ' '), 'Z', '') AS TIMESTAMP)) AS INTEGER) AS y
+  FROM shop_orders),
+n AS (SELECT y, count(*) AS total_orders FROM oy GROUP BY y),
+a AS (SELECT oy.y, avg(CAST(r.review_score AS DOUBLE)) AS s FROM order_reviews r JOIN oy ON r.order_id = oy.order_id GROUP BY oy.y)
+SELECT n.y AS purchase_year, CAST(n.total_orders AS BIGINT) AS total_orders, round_even(a.s * 100, 0) / 100 AS avg_overall_rating
+FROM n LEFT JOIN a ON n.y = a.y ORDER BY n.y
+"""
