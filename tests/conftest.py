@@ -11,7 +11,9 @@ from marketlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="marketlens-tests", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session(
+        "local[4]", app_name="marketlens-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    )
     yield session
 
 
