@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's intermediate files."""
+    """A fresh sub-folder of the shared checkpoint folder for a job's intermediate files."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{next(tempfile._get_candidate_names())}"
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    path = f"{base}/{name}-{uuid.uuid4().hex}"
+    os.makedirs(path, exist_ok=False)
+    return path
