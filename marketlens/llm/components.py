@@ -9,9 +9,9 @@ from marketlens.llm import storage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` (smallest node of its component) for every node of ``links`` (columns ``a``, ``b``).
+    """``node`` and ``root`` (smallest node of its component) for every linked node but the roots themselves.
 
-    Alternates two steps until nothing changes: every node hangs its larger
+    ``links`` has the columns ``a`` and ``b``. Alternates two steps until nothing changes: every node hangs its larger
     neighbours on its smallest one, then its smaller neighbours. Each step is an
     aggregation and a join, so no component has to fit into one task. Links with
     a null end are left out; an empty table gives an empty result.

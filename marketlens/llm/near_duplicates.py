@@ -237,13 +237,17 @@ def find_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     similarity_percent: int = SIMILARITY_PERCENT,
 ) -> DataFrame:
-    """One row per document: ``id``, ``row_key`` (hash of id and text), ``n_shingles``, ``component_id``."""
+    """One row per document: ``id``, ``row_key`` (hash of id and text), ``n_shingles``, ``component_id``, ``chosen``.
+
+    ``chosen`` marks the row that stands for its component (any of several fully equal rows).
+    """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     docs = docs.withColumn("row_key", F.xxhash64("id", "text"))
     described = storage.written(_described(docs, shingle_words), "signatures")
     full = described.where("node is not null")
-    classes = full.groupBy("node").agg(F.min("id").alias("first_id"), F.min(F.struct("row_key", "bands", "signature")).alias("one"))
-    classes = storage.written(classes.select("node", "first_id", "one.*"), "classes")
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")
+    classes = full.groupBy("node").agg(F.min(rank).alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+    classes = storage.written(classes.withColumn("row_key", F.col("first.row_key")), "classes")
     entries = classes.select("node", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").count().where("count > 1").select("band")
     entries = storage.written(entries.join(shared, "band"), "bands")
@@ -260,11 +264,26 @@ def find_near_duplicates(
     links = links.union(storage.written(_confirmed(left, sets, similarity_percent), "links"))
     roots = connected_components(links)
 
-    named = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "root").select("node", "component_id")
+    named = classes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = named.groupBy("root").agg(F.min("first").alias("chosen"))
+    labels = named.join(smallest, "root").select("node", "chosen")
     found = described.select("id", "row_key", "n_shingles", "node").join(labels, "node", "left")
-    return found.select("id", "row_key", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+    return found.select(
+        "id",
+        "row_key",
+        "n_shingles",
+        F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("chosen.id")).alias("component_id"),
+        F.coalesce(F.col("row_key") == F.col("chosen.row_key"), F.lit(True)).alias("chosen"),
+    )
+
+
+def remove_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
+    """``docs`` with one document of each component: that of the smallest id. Repeated rows stay once."""
+    found = find_near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    kept = found.where("chosen").groupBy(F.col("row_key").alias("__key")).agg((F.count("*") > 1).alias("__repeated"))
+    joined = docs.withColumn("__key", F.xxhash64(id_col, F.col(text_col).cast("string"))).join(kept, "__key")
+    once = joined.where(~F.col("__repeated")).unionByName(joined.where("__repeated").dropDuplicates(["__key"]))
+    return once.select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_query_on_odd_rows(spark, tmp_path):
     )
 
 
+def test_one_document_of_each_component_stays(spark):
+    rows = made_up_documents()
+    docs = spark.createDataFrame([(i, t, "x") for i, t in [*rows, rows[3], rows[3]]], "doc_id long, text string, row_key string")
+    kept = near_duplicates.remove_near_duplicates(docs)
+    want = {i for i, (_, component) in brute_force(rows, 5).items() if i == component}
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(want)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_near_duplicates(docs).count() == 0
