@@ -37,9 +37,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 42, 5
 #: A prime, so that any step through the slots visits all of them.
-SLOTS = 211
-#: Estimates below this share of equal slots can't belong to a similarity of 0.8 (six deviations).
-ESTIMATE = 0.62
+SLOTS = 421
+#: A pair is confirmed on its full sets unless its estimate lies so many standard deviations too low.
+DEVIATIONS = 4
 #: Members of a band compared at once.
 BLOCK = 1500
 HASH_BITS = np.uint64(48)
@@ -185,14 +185,15 @@ def _divided(entries: DataFrame, roots: DataFrame) -> DataFrame:
     return named.join(several.where("low <> high").select("band", "members"), "band")
 
 
-def _compared(entries: DataFrame) -> DataFrame:
+def _compared(entries: DataFrame, similarity: float) -> DataFrame:
     """Pairs between components within each band whose signatures allow the wanted similarity.
 
+    A pair that agrees in several bands is given in the first of them only.
     A band with many members is dealt out in blocks; every two blocks meet in a group of their own.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = entries.select("band", "node", "root", "signature", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = entries.select("band", "position", "node", "root", "signature", "size", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     grouped = dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
 
@@ -209,24 +210,34 @@ def _compared(entries: DataFrame) -> DataFrame:
             ends = np.append(starts[1:], len(table))
             if batch is not None:  # the last group may go on in the next batch
                 rest, starts, ends = table.slice(int(starts[-1])), starts[:-1], ends[:-1]
-            found = list(_similar(table, starts, ends, keys))
+            found = list(_similar(table, starts, ends, keys, similarity))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found, strict=True)], ["a", "b"])
 
     return grouped.mapInArrow(compare, "a binary, b binary").distinct()
 
 
-def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, similarity: float) -> Iterator[tuple[bytes, bytes]]:
     nodes, roots = table.column("node").to_pylist(), table.column("root").to_pylist()
     signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
-    own = table.column("own").to_numpy()
+    own, position, sizes = (table.column(c).to_numpy() for c in ("own", "position", "size"))
+    _, root_codes = np.unique(np.array(roots, object), return_inverse=True)
     for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
         apart = keys[1, start] != keys[2, start]
         for i in range(start, end - 1):
-            equal = (signature[i + 1 : end] == signature[i]).mean(axis=1) >= ESTIMATE
-            for j in (np.flatnonzero(equal) + i + 1).tolist():
-                if roots[i] != roots[j] and (own[i] != own[j] or not apart):
-                    yield max(nodes[i], nodes[j]), min(nodes[i], nodes[j])
+            others = np.flatnonzero(root_codes[i + 1 : end] != root_codes[i]) + i + 1
+            if apart:
+                others = others[own[others] != own[i]]
+            if not len(others):
+                continue
+            equal = signature[others] == signature[i]
+            # Sets smaller than the signature are estimated better: their shingles fill several slots each.
+            spread = np.minimum(1, 0.5 + 0.35 * np.maximum(sizes[others], sizes[i]) / SLOTS)
+            allowed = similarity - DEVIATIONS * np.sqrt(similarity * (1 - similarity) / SLOTS * spread)
+            likely = np.flatnonzero(equal.mean(axis=1) >= allowed)
+            first = equal[likely, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+            for j in others[likely[first == position[i]]].tolist():
+                yield max(nodes[i], nodes[j]), min(nodes[i], nodes[j])
 
 
 def find_near_duplicates(
@@ -246,9 +257,9 @@ def find_near_duplicates(
     described = storage.written(_described(docs, shingle_words), "signatures")
     full = described.where("node is not null")
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")
-    classes = full.groupBy("node").agg(F.min(rank).alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+    classes = full.groupBy("node").agg(F.min(rank).alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size"))
     classes = storage.written(classes.withColumn("row_key", F.col("first.row_key")), "classes")
-    entries = classes.select("node", F.explode("bands").alias("band"))
+    entries = classes.select("node", F.posexplode("bands").alias("position", "band"))
     shared = entries.groupBy("band").count().where("count > 1").select("band")
     entries = storage.written(entries.join(shared, "band"), "bands")
     members = entries.select("node").distinct()
@@ -256,11 +267,12 @@ def find_near_duplicates(
 
     links = storage.written(_confirmed(_led(entries, F.struct("node")), sets, similarity_percent), "links")
     roots = connected_components(links)
-    entries = storage.written(_divided(entries, roots).select("band", "node"), "bands")
+    entries = storage.written(_divided(entries, roots).select("band", "position", "node"), "bands")
     again = _confirmed(_led(entries, F.struct(F.xxhash64("band", "node"), "node")), sets, similarity_percent)
     links = links.union(storage.written(again, "links"))
     roots = connected_components(links)
-    left = _compared(_divided(entries, roots).join(classes.select("node", "signature"), "node"))
+    described_entries = _divided(entries, roots).join(classes.select("node", "signature", "size"), "node")
+    left = _compared(described_entries, similarity_percent / 100)
     links = links.union(storage.written(_confirmed(left, sets, similarity_percent), "links"))
     roots = connected_components(links)
 
