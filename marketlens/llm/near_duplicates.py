@@ -231,10 +231,11 @@ def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, keys: np.nda
             if not len(others):
                 continue
             equal = signature[others] == signature[i]
-            # Sets smaller than the signature are estimated better: their shingles fill several slots each.
-            spread = np.minimum(1, 0.5 + 0.35 * np.maximum(sizes[others], sizes[i]) / SLOTS)
+            # Small sets are estimated better than by independent slots: their shingles fill several each.
+            larger, smaller = np.maximum(sizes[others], sizes[i]), np.minimum(sizes[others], sizes[i])
+            spread = np.clip(0.55 + 0.1 * (larger / SLOTS - 1), 0.55, 1)
             allowed = similarity - DEVIATIONS * np.sqrt(similarity * (1 - similarity) / SLOTS * spread)
-            likely = np.flatnonzero(equal.mean(axis=1) >= allowed)
+            likely = np.flatnonzero((equal.mean(axis=1) >= allowed) & (smaller >= similarity * larger - 1e-9))
             first = equal[likely, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
             for j in others[likely[first == position[i]]].tolist():
                 yield max(nodes[i], nodes[j]), min(nodes[i], nodes[j])
