@@ -1,38 +1 @@
 """Column-level building blocks: every function maps Columns to a Column and stays JVM-side."""
-
-from marketlens.functions.numbers import round2, safe_ratio
-from marketlens.functions.text import (
-    ascii_lower,
-    canonical_text,
-    contains_any,
-    normalise_spaces,
-    utf8_length,
-)
-from marketlens.functions.timestamps import (
-    calendar_days,
-    is_valid_double,
-    is_valid_timestamp,
-    is_valid_uint,
-    parse_double,
-    parse_timestamp,
-    parse_uint,
-    year_month,
-)
-
-__all__ = [
-    "ascii_lower",
-    "calendar_days",
-    "canonical_text",
-    "contains_any",
-    "is_valid_double",
-    "is_valid_timestamp",
-    "is_valid_uint",
-    "normalise_spaces",
-    "parse_double",
-    "parse_timestamp",
-    "parse_uint",
-    "round2",
-    "safe_ratio",
-    "utf8_length",
-    "year_month",
-]

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 # Accepted timestamp text: 'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss', or
 # 'yyyy-MM-ddTHH:mm:ss' optionally followed by 'Z' or a +HH:mm / -HH:mm offset.
 TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-UINT_PATTERN = r"^[0-9]+$"
+DOUBLE_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Plain digits: leading zeros and at most ten more, which every supported width fits in.
+UINT_PATTERN = r"\A0*[0-9]{1,10}\z"
 
 
 def parse_timestamp(c: Column) -> Column:
@@ -47,8 +48,9 @@ def is_valid_timestamp(c: Column) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    """The nearest double of a decimal number; NULL when the text is not one."""
-    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
+    """The nearest double of a decimal number; NULL when the text is not one or lies beyond all finite doubles."""
+    value = F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def is_valid_double(c: Column) -> Column:
@@ -58,10 +60,9 @@ def is_valid_double(c: Column) -> Column:
 def parse_uint(c: Column, max_value: int) -> Column:
     """Plain digits (no sign, point or space) with value at most ``max_value``; NULL otherwise.
 
-    Leading zeros are allowed ('007' is 7). Text of more than 18 characters
-    cannot be a value of any supported width, so it is rejected unparsed.
+    Any number of leading zeros is allowed ('007' is 7).
     """
-    value = F.when(c.rlike(UINT_PATTERN) & (F.length(c) <= 18), c.try_cast("long"))
+    value = F.when(c.rlike(UINT_PATTERN), c.try_cast("long"))
     return F.when(value <= F.lit(max_value), value)
 
 
@@ -74,6 +75,11 @@ def calendar_days(end: Column, start: Column) -> Column:
     return F.datediff(F.to_date(end), F.to_date(start)).cast("long")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, whatever the session's time zone."""
+    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second").cast("long")
+
+
 def year_month(ts: Column) -> Column:
     """'yyyy-MM' of a timestamp."""
     return F.date_format(ts, "yyyy-MM")

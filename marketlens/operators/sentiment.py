@@ -44,7 +44,6 @@ GENERAL_PRAISE = "General Appreciation"
 NEUTRAL_TOPIC = "Neutral / No Comment"
 
 # Short list names used when reporting per-term hits.
-LIST_NAMES = ("NEG", "POS", "N1", "N2", "N3", "N4", "G1", "G2")
 
 
 @dataclass(frozen=True)

@@ -55,24 +55,24 @@ def orphan_references(raws: dict[str, DataFrame]) -> DataFrame:
 def blank_value_profile(raws: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, values exactly '' and distinct non-blank values.
 
-    Each table is unpivoted to (column, value) pairs and counted per pair with
-    map-side combining, so distinct counts never hold a column's values in
-    one task's memory.
+    Each table is unpivoted to (column, digest of the value) pairs and counted
+    per pair with map-side combining, so distinct counts never hold a column's
+    values in one task's memory and long texts are not shuffled.
     """
     parts = []
     for t in schemas.EXPORT_TABLES:
         if t.name not in raws:
             continue
         cells = F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in t.staging_columns])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), (F.col(c) == "").alias("blank"), F.unhex(F.sha2(F.col(c), 256)).alias("digest")) for c in t.staging_columns])
         )
-        pairs = raws[t.name].select(cells.alias("cell")).groupBy("cell.column_name", "cell.value").agg(
+        pairs = raws[t.name].select(cells.alias("cell")).groupBy("cell.column_name", "cell.blank", "cell.digest").agg(
             F.count(F.lit(1)).alias("n")
         )
         per_column = pairs.groupBy("column_name").agg(
             F.sum("n").cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).cast("long").alias("blanks"),
-            F.sum(F.when(F.col("value") != "", 1).otherwise(0)).cast("long").alias("distinct_values"),
+            F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0)).cast("long").alias("blanks"),
+            F.sum(F.when(~F.col("blank"), 1).otherwise(0)).cast("long").alias("distinct_values"),
         )
         parts.append(per_column.select(F.lit(t.name).alias("table_name"), "column_name", "rows", "blanks", "distinct_values"))
     return reduce(DataFrame.unionByName, parts)

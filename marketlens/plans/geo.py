@@ -195,32 +195,16 @@ def repeat_customer_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_shoppers_by_city(
-    orders: DataFrame, customers: DataFrame, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
+def approx_distinct_shoppers_by_city(orders: DataFrame, customers: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct shoppers per (customer_state, customer_city).
 
-    A HyperLogLog++ sketch per city (relative standard error ``rsd``, merged
-    map-side) gives the estimate. Sketches are not exact at small counts, so
-    cities whose estimate is under ``exact_below`` are recounted exactly: only
-    their rows are de-duplicated, which is a small share of the data whenever
-    the sketch is worth using. A large city never goes through the exact path.
+    One theta sketch of up to ``2**log_entries`` entries per city, merged
+    map-side. It is exact until it is full, and about 1% off beyond that.
     """
     shoppers = _shopper_orders(orders, customers).select("customer_state", "customer_city", "customer_unique_id")
-    sketched = shoppers.groupBy("customer_state", "customer_city").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx")
-    )
-    small = sketched.where(F.col("approx") < exact_below).select("customer_state", "customer_city")
-    exact = (
-        shoppers.join(small, ["customer_state", "customer_city"], "left_semi")
-        .distinct()
-        .groupBy("customer_state", "customer_city")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketched.join(exact, ["customer_state", "customer_city"], "left").select(
-        "customer_state",
-        "customer_city",
-        F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("est_shoppers"),
+    sketch = F.theta_sketch_agg("customer_unique_id", log_entries)
+    return shoppers.groupBy("customer_state", "customer_city").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("est_shoppers")
     )
 
 

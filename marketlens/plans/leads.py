@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import safe_ratio
+from marketlens.functions.timestamps import seconds_between
 from marketlens.sources.tables import Snapshot
 
 
@@ -25,7 +26,7 @@ def lead_conversion_by_origin(mql: DataFrame, deals: DataFrame) -> DataFrame:
             F.max(
                 F.when(
                     F.col("won") == 1,
-                    F.timestamp_diff("SECOND", F.col("first_contact_date"), F.col("won_date")) / F.lit(86400.0),
+                    seconds_between(F.col("first_contact_date"), F.col("won_date")) / F.lit(86400.0),
                 )
             ).alias("days"),
         )

@@ -330,9 +330,9 @@ def regional_gaps_mart(
         .groupBy("order_id", F.coalesce("seller_state", F.lit("")).alias("seller_state"))
         .agg(
             F.count(F.lit(1)).alias("item_rows"),
-            # Whole cents as longs: sums are exact, so the mean and its
-            # half-even rounding do not depend on the order rows are added in.
-            F.sum(F.rint(F.col("freight_value") * 100).cast("long")).alias("freight_cents"),
+            # Decimal sums are exact, so the mean and its half-even rounding
+            # do not depend on the order rows are added in.
+            F.sum(F.col("freight_value").cast("decimal(18,6)")).alias("freight_sum"),
         )
     )
     joined = order_place.join(review_totals(reviews), "order_id", "left").join(item_states, "order_id", "left")
@@ -344,7 +344,7 @@ def regional_gaps_mart(
     per_order = joined.groupBy("customer_state", "customer_city", "order_id").agg(
         F.sum(weight).alias("rows"),
         F.sum(F.coalesce("score_sum", F.lit(0)) * item_rows).alias("score_sum"),
-        F.sum(review_rows * F.coalesce("freight_cents", F.lit(0))).alias("freight_cents"),
+        F.sum((review_rows.cast("decimal(10,0)") * F.coalesce("freight_sum", F.lit(0))).cast("decimal(38,6)")).alias("freight_sum"),
         F.sum(F.col("late") * weight).alias("late_rows"),
         F.sum(interstate).alias("interstate_rows"),
         F.max("late").alias("late_order"),
@@ -353,7 +353,7 @@ def regional_gaps_mart(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("rows").alias("rows"),
         F.sum("score_sum").alias("score_sum"),
-        F.sum("freight_cents").alias("freight_cents"),
+        F.sum("freight_sum").alias("freight_sum"),
         F.sum("late_rows").alias("late_rows"),
         F.sum("interstate_rows").alias("interstate_rows"),
         F.sum("late_order").alias("late_orders"),
@@ -372,7 +372,7 @@ def regional_gaps_mart(
         total.cast("long").alias("total_orders"),
         round2(F.col("score_sum") / F.col("rows")).alias("avg_review_score"),
         late_pct.alias("pct_orders_late"),
-        (F.rint(F.col("freight_cents") / F.col("rows")) / F.lit(100.0)).alias("avg_freight_value"),
+        round2(F.col("freight_sum").cast("double") / F.col("rows")).alias("avg_freight_value"),
         inter_pct.alias("pct_interstate_shipments"),
     )
 
@@ -539,7 +539,7 @@ j AS (
 SELECT cs AS customer_state, cc AS customer_city, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
        round_even(avg(score) * 100, 0) / 100 AS avg_review_score,
        round_even(sum(late) / count(DISTINCT order_id) * 100 * 100, 0) / 100 AS pct_orders_late,
-       round_even(sum(round_even(freight * 100, 0)) / count(*), 0) / 100 AS avg_freight_value,
+       round_even(CAST(sum(CAST(freight AS DECIMAL(18, 6))) AS DOUBLE) / count(*) * 100, 0) / 100 AS avg_freight_value,
        round_even(sum(inter) / count(*) * 100 * 100, 0) / 100 AS pct_interstate_shipments
 FROM j GROUP BY cs, cc
 """

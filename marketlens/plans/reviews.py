@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import ascii_lower, contains_any, normalise_spaces
-from marketlens.functions.timestamps import parse_uint, year_month
+from marketlens.functions.timestamps import parse_uint, seconds_between, year_month
 from marketlens.operators.sentiment import DEFAULT_LEXICON, Lexicon, folded_message, label_reviews
 from marketlens.plans.marts import first_category
 from marketlens.sources.tables import Snapshot
@@ -59,9 +59,7 @@ def complaint_topic_by_state(reviews: DataFrame, orders: DataFrame, customers: D
 
 def review_response_time(reviews: DataFrame) -> DataFrame:
     """Per review score: reviews, mean answer delay in hours, share answered within a day, longest delay."""
-    hours = F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / F.lit(
-        3600.0
-    )
+    hours = seconds_between(F.col("review_creation_date"), F.col("review_answer_timestamp")) / F.lit(3600.0)
     timed = reviews.select("review_score", hours.alias("hours"))
     within = F.when((F.col("hours") >= 0) & (F.col("hours") <= 24), 1).otherwise(0)
     return timed.groupBy("review_score").agg(

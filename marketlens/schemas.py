@@ -69,18 +69,6 @@ class Table:
     def staging_schema(self) -> T.StructType:
         return T.StructType([T.StructField(c, T.StringType(), False) for c in self.staging_columns])
 
-    @property
-    def core_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(c.core_name, c.spark_type, c.required or c.kind == TEXT) for c in self.core_columns]
-        )
-
-    def column(self, name: str) -> Column:
-        for c in self.core_columns:
-            if c.name == name:
-                return c
-        raise KeyError(name)
-
 
 def _text(*names: str) -> tuple[Column, ...]:
     return tuple(Column(n) for n in names)

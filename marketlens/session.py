@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 # Settings applied by ``build_session``. Adaptive execution re-plans joins at
@@ -42,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marketlens-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -52,7 +54,8 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for a job's intermediate files."""
     base = checkpoint_dir(spark).rstrip("/")
     if base.startswith("file:"):
-        base = base[len("file:"):]
+        base = "/" + base[len("file:"):].lstrip("/")
     path = f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(path, exist_ok=False)
+    files, inner = pyarrow.fs.FileSystem.from_uri(path)
+    files.create_dir(inner, recursive=True)
     return path

@@ -39,7 +39,8 @@ def _bucket_of(key: list[str], buckets: int) -> Column:
 
 
 def _row_hash(columns: list[str]) -> Column:
-    return F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")
+    # xxhash64 skips NULLs, so the flags tell which column holds a value.
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
 
 
 class BucketedTable:
