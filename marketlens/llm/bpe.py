@@ -36,7 +36,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 SHORT_WORD = 64
 NO_RANK = np.int32(2**31 - 1)
 #: A task keeps the tokens of so many distinct chunks of text before it starts afresh.
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 200_000
 #: Stands between chunks, and before those without a space; a lone surrogate, which no stored text can hold.
 MARK = "\udfff"
 MARKED_PATTERN = (

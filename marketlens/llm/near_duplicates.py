@@ -171,10 +171,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(check, "a binary, b binary")
 
 
-def _led(entries: DataFrame, priority: Column) -> DataFrame:
-    """Each entry of a band paired with the band's leader, the entry of the smallest priority."""
-    leaders = entries.groupBy("band").agg(F.min(priority).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    paired = entries.join(leaders.select("band", "leader.node").toDF("band", "b"), "band").where("node <> b")
+def _led(entries: DataFrame, *priority: Column) -> DataFrame:
+    """Each entry of a band paired with the band's leader, the entry of the smallest priority, if in another component."""
+    leaders = entries.groupBy("band").agg(F.min(F.struct(*priority, "node", "root")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    paired = entries.join(leaders.select("band", "leader.node", "leader.root").toDF("band", "b", "b_root"), "band").where("root <> b_root")
     return paired.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
 
 
@@ -266,13 +266,13 @@ def find_near_duplicates(
     members = entries.select("node").distinct()
     sets = storage.written(_sets(docs, classes.select("node", "row_key").join(members, "node"), shingle_words), "sets").dropDuplicates(["node"])
 
-    links = storage.written(_confirmed(_led(entries, F.struct("node")), sets, similarity_percent), "links")
+    links = storage.written(_confirmed(_led(entries.withColumn("root", F.col("node"))), sets, similarity_percent), "links")
     roots = connected_components(links)
-    entries = storage.written(_divided(entries, roots).select("band", "position", "node"), "bands")
-    again = _confirmed(_led(entries, F.struct(F.xxhash64("band", "node"), "node")), sets, similarity_percent)
+    entries = storage.written(_divided(entries, roots).select("band", "position", "node", "root"), "bands")
+    again = _confirmed(_led(entries, F.xxhash64("band", "node")), sets, similarity_percent)
     links = links.union(storage.written(again, "links"))
     roots = connected_components(links)
-    described_entries = _divided(entries, roots).join(classes.select("node", "signature", "size"), "node")
+    described_entries = _divided(entries.drop("root"), roots).join(classes.select("node", "signature", "size"), "node")
     left = _compared(described_entries, similarity_percent / 100)
     links = links.union(storage.written(_confirmed(left, sets, similarity_percent), "links"))
     roots = connected_components(links)
