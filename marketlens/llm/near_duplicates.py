@@ -9,8 +9,10 @@ Documents with equal sets form one class and go on as one. Classes that agree in
 band of slots are candidates. They are confirmed on their full sets in three
 rounds: each class with the smallest one of every band it is in; then, where bands
 still join several components, with a leader chosen anew for each band; then all
-pairs left between components, in blocks of bounded size. Confirmed links are
-grouped by union-find. Two sets with similarity of just 0.8 agree in no band with a
+pairs left between components, in blocks of bounded size; there, an odd sketch (the
+parity of the number of shingles in each of many cells) first gives a lower bound of how
+many shingles two sets don't share, which rules out most pairs just below the wanted
+similarity and never one that reaches it. Confirmed links are grouped by union-find. Two sets with similarity of just 0.8 agree in no band with a
 chance of about 6e-8.
 
 Defined results: a text without words, or null, has an empty set and is linked
@@ -40,6 +42,8 @@ BANDS, BAND_ROWS = 42, 5
 SLOTS = 421
 #: A pair is confirmed on its full sets unless its estimate lies so many standard deviations too low.
 DEVIATIONS = 4
+#: 64-bit words of an odd sketch. Its bound is sharp for sets of up to about half as many shingles as it has bits.
+SKETCH_WORDS = 64
 #: Members of a band compared at once.
 BLOCK = 1500
 HASH_BITS = np.uint64(48)
@@ -81,6 +85,18 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def odd_sketches(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """[set, word]: each bit is the parity of the number of shingles that fall into its cell.
+
+    Shared shingles cancel out, so two sets differ in at least as many shingles as their sketches in bits.
+    """
+    out = np.zeros((len(counts), SKETCH_WORDS), np.uint64)
+    cell = arrays.mix(shingles) % np.uint64(64 * SKETCH_WORDS)
+    word = np.repeat(np.arange(len(counts)), counts) * SKETCH_WORDS + (cell >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(out.reshape(-1), word, np.uint64(1) << (cell & np.uint64(63)))
+    return out
+
+
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One hash for each band of slots: [set, band]."""
     bands = signature[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
@@ -107,7 +123,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _described(docs: DataFrame, n: int) -> DataFrame:
-    """Set size, class (digest of the set), bands and short signature of every row."""
+    """Set size, class (digest of the set), bands, short signature and odd sketch of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text"):
@@ -127,12 +143,13 @@ def _described(docs: DataFrame, n: int) -> DataFrame:
                     pa.array(digests, pa.binary()),
                     pc.if_else(keep, bands.cast(pa.list_(pa.int64())), pa.scalar(None, pa.list_(pa.int64()))),
                     pa.array(short, pa.binary()),
+                    pa.array(_split(odd_sketches(shingles, counts).tobytes(), np.full(len(piece), 8 * SKETCH_WORDS)), pa.binary()),
                 ],
-                ["id", "row_key", "n_shingles", "node", "bands", "signature"],
+                ["id", "row_key", "n_shingles", "node", "bands", "signature", "sketch"],
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {id_type}, row_key long, n_shingles long, node binary, bands array<long>, signature binary")
+    return docs.mapInArrow(describe, f"id {id_type}, row_key long, n_shingles long, node binary, bands array<long>, signature binary, sketch binary")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -186,14 +203,14 @@ def _divided(entries: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _compared(entries: DataFrame, similarity: float) -> DataFrame:
-    """Pairs between components within each band whose signatures allow the wanted similarity.
+    """Pairs between components within each band whose signatures and sketches allow the wanted similarity.
 
     A pair that agrees in several bands is given in the first of them only.
     A band with many members is dealt out in blocks; every two blocks meet in a group of their own.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = entries.select("band", "position", "node", "root", "signature", "size", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = entries.select("band", "position", "node", "root", "signature", "sketch", "size", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     grouped = dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
 
@@ -220,6 +237,7 @@ def _compared(entries: DataFrame, similarity: float) -> DataFrame:
 def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, similarity: float) -> Iterator[tuple[bytes, bytes]]:
     nodes, roots = table.column("node").to_pylist(), table.column("root").to_pylist()
     signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
+    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
     own, position, sizes = (table.column(c).to_numpy() for c in ("own", "position", "size"))
     _, root_codes = np.unique(np.array(roots, object), return_inverse=True)
     for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
@@ -228,6 +246,8 @@ def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, keys: np.nda
             others = np.flatnonzero(root_codes[i + 1 : end] != root_codes[i]) + i + 1
             if apart:
                 others = others[own[others] != own[i]]
+            unshared = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+            others = others[unshared <= (sizes[others] + sizes[i]) * (1 - similarity) / (1 + similarity) + 1e-6]
             if not len(others):
                 continue
             equal = signature[others] == signature[i]
@@ -258,7 +278,7 @@ def find_near_duplicates(
     described = storage.written(_described(docs, shingle_words), "signatures")
     full = described.where("node is not null")
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")
-    classes = full.groupBy("node").agg(F.min(rank).alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size"))
+    classes = full.groupBy("node").agg(F.min(rank).alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size"))
     classes = storage.written(classes.withColumn("row_key", F.col("first.row_key")), "classes")
     entries = classes.select("node", F.posexplode("bands").alias("position", "band"))
     shared = entries.groupBy("band").count().where("count > 1").select("band")
@@ -272,7 +292,7 @@ def find_near_duplicates(
     again = _confirmed(_led(entries, F.xxhash64("band", "node")), sets, similarity_percent)
     links = links.union(storage.written(again, "links"))
     roots = connected_components(links)
-    described_entries = _divided(entries.drop("root"), roots).join(classes.select("node", "signature", "size"), "node")
+    described_entries = _divided(entries.drop("root"), roots).join(classes.select("node", "signature", "sketch", "size"), "node")
     left = _compared(described_entries, similarity_percent / 100)
     links = links.union(storage.written(_confirmed(left, sets, similarity_percent), "links"))
     roots = connected_components(links)

@@ -93,6 +93,18 @@ def test_signature_estimates_similarity():
     assert abs((both[0] == both[1]).mean() - 0.6) < 0.12
 
 
+def test_sketches_bound_the_unshared_shingles_from_below():
+    rng = np.random.default_rng(4)
+    for shared, left, right in [(0, 1, 0), (170, 20, 18), (900, 150, 120), (5000, 3000, 10)]:
+        common, a, b = (rng.integers(1, 1 << 48, n).astype(np.uint64) for n in (shared, left, right))
+        counts = np.array([shared + left, 0, shared + right])
+        x, empty, y = near_duplicates.odd_sketches(np.concatenate([common, a, common, b]), counts)
+        bound = int(np.bitwise_count(x ^ y).sum())
+        assert bound <= left + right and not empty.any()
+        if left + right < 300:
+            assert bound >= 0.85 * (left + right)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
