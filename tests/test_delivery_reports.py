@@ -1,0 +1,46 @@
+"""Delivery reports on hand-worked rows with repeats, orphans, blanks and ties."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import write_snapshot
+from marketlens.plans import delivery, sellers
+
+
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    """Invented orders: a is late, b arrives exactly at its estimate, c has no delivery time, d was cancelled."""
+    names = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    orders = [
+        ("a", "c1", "delivered", "2021-01-01 23:00:00", "2021-01-03", "2021-01-10 01:00:00", "2021-01-09"),
+        ("a", "c1", "delivered", "2021-01-01 23:00:00", "2021-01-03", "2021-01-10 01:00:00", "2021-01-09"),
+        ("b", "missing", "delivered", "2021-01-31", "2021-02-01", "2021-02-05", "2021-02-05"),
+        ("c", "c1", "delivered", "2021-02-10", "", "", "2021-03-01"),
+        ("d", "c1", "canceled", "2021-02-11", "2021-02-12", "2021-02-20", "2021-02-15"),
+    ]
+    reviews = [("r1", "a", "1"), ("r1", "a", "1"), ("r2", "a", "2"), ("r3", "orphan", "5"), ("r4", "c", "4")]
+    times = dict(review_creation_date="2021-03-01", review_answer_timestamp="2021-03-02")
+    lines = [("a", "2021-01-02"), ("b", "2021-02-01"), ("orphan", "2021-02-02")]
+    tables = {
+        "customers": [dict(customer_id="c1", customer_unique_id="u", customer_state="SP")],
+        "shop_orders": [dict(zip(names, o, strict=True)) for o in orders],
+        "order_reviews": [dict(zip(["review_id", "order_id", "review_score"], r, strict=True)) | times for r in reviews],
+        "order_items": [dict(order_id=o, order_item_id="1", product_id="p", seller_id="s", shipping_limit_date=d, price="1", freight_value="1") for o, d in lines],
+    }
+    return write_snapshot(spark, str(tmp_path_factory.mktemp("shop")), tables)
+
+
+@pytest.mark.parametrize(
+    "run,expected",
+    [
+        (delivery.run_late_vs_ontime_scores, {(1, 1, 2, 1.5, 1.0), (0, 1, 0, None, None)}),
+        (delivery.run_delay_bucket_scores, {(1, 1, 2, 1.5)}),
+        (delivery.run_delivery_legs_by_state, {("SP", 1, 2.0, 7.0, 9.0), ("", 1, 1.0, 4.0, 5.0)}),
+        (delivery.run_monthly_delivery_trend, {("2021-01", 2, 2, 1, 0.5, 1.5), ("2021-02", 2, 0, 0, None, 4.0)}),
+        (sellers.run_seller_late_handoff_by_month, {("s", "2021-01", 1, 1, 1.0), ("s", "2021-02", 2, 0, 0.0)}),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_report(spark, shop, run, expected):
+    assert {tuple(r) for r in run(spark, shop).collect()} == expected
