@@ -205,12 +205,12 @@ def _divided(entries: DataFrame, roots: DataFrame) -> DataFrame:
 def _compared(entries: DataFrame, similarity: float) -> DataFrame:
     """Pairs between components within each band whose signatures and sketches allow the wanted similarity.
 
-    A pair that agrees in several bands is given in the first of them only.
+    A pair that agrees in several bands is given in the first of them only, found by the same keys that form the bands.
     A band with many members is dealt out in blocks; every two blocks meet in a group of their own.
     """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = entries.select("band", "position", "node", "root", "signature", "sketch", "size", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = entries.select("band", "bands", "position", "node", "root", "signature", "sketch", "size", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     grouped = dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
 
@@ -238,6 +238,7 @@ def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, keys: np.nda
     nodes, roots = table.column("node").to_pylist(), table.column("root").to_pylist()
     signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+    bands = pc.list_flatten(table.column("bands")).to_numpy().reshape(-1, BANDS)
     own, position, sizes = (table.column(c).to_numpy() for c in ("own", "position", "size"))
     _, root_codes = np.unique(np.array(roots, object), return_inverse=True)
     for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
@@ -256,8 +257,9 @@ def _similar(table: pa.Table, starts: np.ndarray, ends: np.ndarray, keys: np.nda
             spread = np.clip(0.55 + 0.1 * (larger / SLOTS - 1), 0.55, 1)
             allowed = similarity - DEVIATIONS * np.sqrt(similarity * (1 - similarity) / SLOTS * spread)
             likely = np.flatnonzero((equal.mean(axis=1) >= allowed) & (smaller >= similarity * larger - 1e-9))
-            first = equal[likely, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
-            for j in others[likely[first == position[i]]].tolist():
+            likely = others[likely]
+            first = (bands[likely] == bands[i]).argmax(axis=1)
+            for j in likely[first == position[i]].tolist():
                 yield max(nodes[i], nodes[j]), min(nodes[i], nodes[j])
 
 
@@ -292,7 +294,7 @@ def find_near_duplicates(
     again = _confirmed(_led(entries, F.xxhash64("band", "node")), sets, similarity_percent)
     links = links.union(storage.written(again, "links"))
     roots = connected_components(links)
-    described_entries = _divided(entries.drop("root"), roots).join(classes.select("node", "signature", "sketch", "size"), "node")
+    described_entries = _divided(entries.drop("root"), roots).join(classes.select("node", "bands", "signature", "sketch", "size"), "node")
     left = _compared(described_entries, similarity_percent / 100)
     links = links.union(storage.written(_confirmed(left, sets, similarity_percent), "links"))
     roots = connected_components(links)

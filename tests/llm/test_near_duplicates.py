@@ -105,6 +105,26 @@ def test_sketches_bound_the_unshared_shingles_from_below():
             assert bound >= 0.85 * (left + right)
 
 
+def test_a_pair_is_compared_in_the_first_band_whose_key_it_shares(spark):
+    rng = np.random.default_rng(5)
+    common = rng.integers(1, 1 << 48, 900).astype(np.uint64)
+    counts = np.array([900, 900])
+    signature = near_duplicates.signatures(np.concatenate([common, common]), counts)
+    # Made up: the second set's first band differs, though not in the lowest 8 bits that the short signature keeps.
+    signature[1, : near_duplicates.BAND_ROWS] += np.uint64(256)
+    keys, short = near_duplicates.band_keys(signature).view(np.int64), (signature & np.uint64(255)).astype(np.uint8)
+    sketch = near_duplicates.odd_sketches(np.concatenate([common, common]), counts)
+    nodes = [b"a", b"b"]
+    rows = [
+        (keys[i, p].item(), keys[i].tolist(), p, nodes[i], nodes[i], bytearray(short[i].tobytes()), bytearray(sketch[i].tobytes()), 900, 2)
+        for i in range(2)
+        for p in range(1, near_duplicates.BANDS)
+    ]
+    schema = "band long, bands array<long>, position int, node binary, root binary, signature binary, sketch binary, size long, members long"
+    found = near_duplicates._compared(spark.createDataFrame(rows, schema), 0.8).collect()
+    assert [(bytes(r.a), bytes(r.b)) for r in found] == [(b"b", b"a")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
