@@ -1,8 +1,8 @@
 """License scan with ordered signature rules, in built-in column functions only.
 
 A text is reduced to its words, separated by single spaces. Rules are regular
-expressions over them; a rule runs only on texts that hold its keyword, and texts
-without any general license term skip all rules. Each rule has a priority: an
+expressions over them; a rule runs only on texts that hold its keyword and the words
+that it needs beside the name. Each rule has a priority: an
 identifier tag counts more than a licensing notice, and that more than a mere name.
 A detection is suppressed if another one of at least its priority covers it.
 
@@ -22,91 +22,93 @@ from marketlens.llm.matches import totals_before
 
 #: Everything but digits, ASCII letters and non-ASCII characters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: A text without any of these has no license information.
-GENERAL_TERMS = (" licen", " gpl", " lgpl", " agpl", " cc by ", " cc0 ", " public domain ", " copyright ", " unlicense ", " wtfpl ")
 TAG, NOTICE, NAME, PHRASE = 4, 3, 2, 1
 
 #: Phrases that always count, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, keyword that its names share, and the names as patterns over words.
+#: Label, keyword that is part of every text the names match, and the names as patterns over words.
 FAMILIES = (
     ("0bsd", "bsd", "(?:zero clause bsd|0bsd|bsd zero clause)"),
-    ("afl-3", "academic", "academic free license(?: version)?(?: v?3(?: 0)?)?"),
+    ("afl-3", "academic free", "academic free license(?: version)?(?: v?3(?: 0)?)?"),
     ("agpl-3", "affero", "(?:gnu )?affero general public license(?: version)?(?: v?3(?: 0)?)?"),
     ("agpl-3", "agpl", "(?:gnu )?agpl(?: ?v?3(?: 0)?)?"),
     ("apache-1", "apache", "apache(?: software)? license(?: version)? v?1(?: [01])?"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
-    ("artistic-2", "artistic", "(?:perl )?artistic license(?: version)?(?: v?2(?: 0)?)?"),
-    ("blueoak-1", "blue", "blue oak model license(?: 1 0 0)?"),
+    ("artistic-2", "artistic license", "(?:perl )?artistic license(?: version)?(?: v?2(?: 0)?)?"),
+    ("blueoak-1", "blue oak", "blue oak model license(?: 1 0 0)?"),
     ("bsd-2-clause", "bsd", "(?:(?:simplified|freebsd|2 clause|two clause) bsd|bsd (?:2|two) clause)"),
     ("bsd-3-clause", "bsd", "(?:(?:new|modified|revised|3 clause|three clause) bsd|bsd (?:3|three) clause)"),
     ("bsd-4-clause", "bsd", "(?:(?:original|old|4 clause|four clause) bsd|bsd (?:4|four) clause)"),
-    ("bsl-1", "boost", "boost software license(?: version)?(?: 1(?: 0)?)?"),
-    ("busl-1", "business", "business source license(?: version)?(?: 1(?: 1)?)?"),
+    ("bsl-1", "boost software", "boost software license(?: version)?(?: 1(?: 0)?)?"),
+    ("busl-1", "business source", "business source license(?: version)?(?: 1(?: 1)?)?"),
     ("cc0-1", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("cc-by", "cc by", "cc by(?: [1-4] [05])?(?! (?:nc|nd|sa))"),
-    ("cc-by", "commons", "creative commons attribution(?: [1-4] [05])?(?! (?:non|no|share))"),
+    ("cc-by", "creative commons", "creative commons attribution(?: [1-4] [05])?(?! (?:non|no|share))"),
     ("cc-by-nc", "cc by", "cc by nc(?: [1-4] [05])?(?! (?:nd|sa))"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] [05])?(?! (?:no|share))"),
+    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: [1-4] [05])?(?! (?:no|share))"),
     ("cc-by-nc-nd", "cc by", "cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "creative commons", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "cc by", "cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
     ("cc-by-nd", "cc by", "cc by nd(?: [1-4] [05])?"),
-    ("cc-by-nd", "commons", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] [05])?"),
     ("cc-by-sa", "cc by", "cc by sa(?: [1-4] [05])?"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] [05])?"),
+    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike(?: [1-4] [05])?"),
     ("cddl-1", "cddl", "cddl(?: 1 [01])?"),
-    ("cddl-1", "development", "common development and distribution license"),
+    ("cddl-1", "common development", "common development and distribution license"),
     ("cecill-2", "cecill", "cecill(?: free software license)?(?: (?:agreement )?v?2(?: [01])?)?"),
-    ("cpl-1", "common", "common public license(?: version)?(?: v?1(?: 0)?)?"),
-    ("ecl-2", "educational", "educational community license(?: version)?(?: 2(?: 0)?)?"),
-    ("elastic-2", "elastic", "elastic license(?: version)?(?: v?2(?: 0)?)?"),
+    ("cpl-1", "common public", "common public license(?: version)?(?: v?1(?: 0)?)?"),
+    ("ecl-2", "educational community", "educational community license(?: version)?(?: 2(?: 0)?)?"),
+    ("elastic-2", "elastic license", "elastic license(?: version)?(?: v?2(?: 0)?)?"),
     ("epl-1", "eclipse", "eclipse public license(?: version)? v?1(?: 0)?"),
     ("epl-2", "eclipse", "eclipse public license(?: version)? v?2(?: 0)?"),
-    ("eupl-1", "european", "european union public licen[cs]e(?: version)?(?: v?1(?: [012])?)?"),
-    ("gfdl-1", "documentation", "(?:gnu )?free documentation license(?: version)?(?: 1(?: [123])?)?"),
+    ("eupl-1", "european union public", "european union public licen[cs]e(?: version)?(?: v?1(?: [012])?)?"),
+    ("gfdl-1", "free documentation", "(?:gnu )?free documentation license(?: version)?(?: 1(?: [123])?)?"),
     ("gpl", "general public", "(?<!affero )(?<!lesser )(?<!library )(?:gnu )?general public license(?!(?: version)? v?[23])"),
     ("gpl-2", "general public", "(?<!affero )(?<!lesser )(?<!library )(?:gnu )?general public license(?: version)? v?2(?: 0)?"),
     ("gpl-2", "gpl", "(?:gnu )?(?:gpl ?(?:version )?v?2(?: 0)?|gplv2)"),
     ("gpl-3", "general public", "(?<!affero )(?<!lesser )(?<!library )(?:gnu )?general public license(?: version)? v?3(?: 0)?"),
     ("gpl-3", "gpl", "(?:gnu )?(?:gpl ?(?:version )?v?3(?: 0)?|gplv3)"),
-    ("isc", "isc", "isc(?: license)?"),
-    ("lgpl-2", "lesser", "(?:gnu )?(?:lesser|library) general public license(?: version)? v?2(?: [01])?"),
+    ("isc", " isc ", "isc(?: license)?"),
+    ("lgpl-2", "general public", "(?:gnu )?(?:lesser|library) general public license(?: version)? v?2(?: [01])?"),
     ("lgpl-2", "lgpl", "(?:gnu )?lgpl ?v?2(?: [01])?"),
     ("lgpl-3", "lesser", "(?:gnu )?lesser general public license(?: version)? v?3(?: 0)?"),
     ("lgpl-3", "lgpl", "(?:gnu )?lgpl ?v?3(?: 0)?"),
     ("lppl-1", "latex", "latex project public license(?: version)?(?: 1(?: 3c?)?)?"),
-    ("mit", "mit", "(?:mit|expat)(?: x11)?"),
-    ("mit-0", "mit", "mit (?:0|no attribution)"),
+    ("mit", " mit ", "mit(?: x11)?"),
+    ("mit", " expat ", "expat(?: x11)?"),
+    ("mit-0", " mit ", "mit (?:0|no attribution)"),
     ("mpl-1", "mozilla", "mozilla public license(?: version)? v?1(?: [01])?"),
     ("mpl-2", "mozilla", "mozilla public license(?: version)?(?: v?2(?: 0)?)?(?! v?1)"),
-    ("ms-pl", "microsoft", "microsoft public license"),
-    ("ms-rl", "microsoft", "microsoft reciprocal license"),
+    ("ms-pl", "microsoft public", "microsoft public license"),
+    ("ms-rl", "microsoft reciprocal", "microsoft reciprocal license"),
     ("mulan-2", "mulan", "mulan p(?:ermissive )?s(?:oftware )?l(?:icense)?(?: v?2)?"),
     ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)?"),
-    ("odbl-1", "database", "open (?:data commons )?(?:open )?database license(?: v?1(?: 0)?)?"),
-    ("ofl-1", "font", "(?:sil )?open font license(?: version)?(?: 1(?: 1)?)?"),
+    ("odbl-1", "database license", "open (?:data commons )?(?:open )?database license(?: v?1(?: 0)?)?"),
+    ("ofl-1", "open font", "(?:sil )?open font license(?: version)?(?: 1(?: 1)?)?"),
     ("osl-3", "open software", "open software license(?: version)?(?: v?3(?: 0)?)?"),
     ("postgresql", "postgresql", "postgresql"),
-    ("psf-2", "python", "python software foundation(?: license)?(?: version)?(?: 2)?"),
+    ("psf-2", "python software", "python software foundation(?: license)?(?: version)?(?: 2)?"),
     ("public-domain", "public domain", "public domain"),
-    ("ruby", "ruby", "ruby"),
+    ("ruby", " ruby ", "ruby"),
     ("sspl-1", "server side", "server side public license(?: version)?(?: v?1)?"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
-    ("upl-1", "universal", "universal permissive license(?: version)?(?: 1(?: 0)?)?"),
-    ("vim", "vim", "vim"),
+    ("upl-1", "universal permissive", "universal permissive license(?: version)?(?: 1(?: 0)?)?"),
+    ("vim", " vim ", "vim"),
     ("w3c", "w3c", "w3c software(?: notice)?(?: and license)?"),
     ("wtfpl", "wtfpl", "wtfpl(?: version 2)?"),
-    ("x11", "x11", "x11"),
+    ("x11", " x11 ", "x11"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("zpl-2", "zope", "zope public license(?: version)?(?: 2(?: [01])?)?"),
 )
-#: How a license is named: priority, what stands before the name and what after it.
+_GRANTED = "(?:licen[cs]ed|released|distributed|published|available|provided|redistributed?|covered) (?:and provided )?"
+#: How a license is named: priority, what stands before the name and what after it. Works are also published by
+#: people and companies, so that a name after a mere "by" needs the word license.
 FORMS = (
     (TAG, "(?:spdx )?license identifier ", ""),
-    (NOTICE, "(?:licen[cs]ed|released|distributed|published|available|provided|redistributed?|covered) (?:and provided )?(?:under|by) (?:the )?(?:terms of (?:the )?)?", "(?: licen[cs]e)?"),
+    (NOTICE, _GRANTED + "(?:under|by(?= (?:the )?terms of )|(?<=covered )by) (?:the )?(?:terms of (?:the )?)?", "(?: licen[cs]e)?"),
+    (NOTICE, _GRANTED + "by (?:the )?", " licen[cs]e"),
     (NOTICE, "licen[cs]e ", ""),
     (NAME, "", " licen[cs]e"),
 )
@@ -120,18 +122,27 @@ class Rule:
     keyword: str
     pattern: str
     priority: int
+    #: Number of the form that the rule follows; none for names and phrases that stand alone.
+    form: int | None = None
 
 
 def rules() -> list[Rule]:
     """All signatures: each phrase, and each license name in each form."""
     out = [Rule(label, phrase, phrase, PHRASE) for phrase, label in PHRASES.items()]
     for label, keyword, name in FAMILIES:
-        out += [Rule(label, keyword, f"{before}{name}{after}", priority) for priority, before, after in FORMS]
+        out += [Rule(label, keyword, f"{before}{name}{after}", priority, form) for form, (priority, before, after) in enumerate(FORMS)]
         if any(word in name for word in PLAIN_NAMES):
             out.append(Rule(label, keyword, name, NAME))
     return out
 
 
+def _any_rule() -> str:
+    """Pattern found in every text that some rule matches: what a form needs, or the keyword of a rule without one."""
+    forms = [after.strip() if after and not after.endswith("?") else before for _, before, after in FORMS]
+    alone = [r.keyword.lstrip() for r in rules() if r.form is None]
+    return f"(?i)(?<= )(?:{'|'.join(dict.fromkeys(forms + alone))})"
+
+
 def _spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
@@ -167,22 +178,29 @@ def _judged(found: Column) -> Column:
 
 def scan_licenses(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``licenses``: word range, priority, label and whether it is suppressed."""
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority")) for r in rules()])
+    by_keyword: dict[str, list[Column]] = {}
+    for r in rules():
+        fields = {"label": r.label, "pattern": r.pattern, "priority": r.priority, "form": -1 if r.form is None else r.form}
+        by_keyword.setdefault(r.keyword, []).append(F.struct(*[F.lit(value).alias(name) for name, value in fields.items()]))
+    table = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*same).alias("rules")) for k, same in by_keyword.items()])
     text, lower = "__words", F.lower("__words")
     inner = F.trim(F.regexp_replace(F.coalesce(F.col(text_col).cast("string"), F.lit("")), SEPARATORS, " "))
     out = docs.drop("n_words", "licenses").withColumn(text, F.concat(F.lit(" "), inner, F.lit(" ")))
-    general = F.lit(False)
-    for term in GENERAL_TERMS:
-        general = general | F.contains(lower, F.lit(term))
-    out = out.withColumn("__lower", F.when(general, lower))
-    active = F.filter(table, lambda r: F.contains(F.col("__lower"), r["keyword"]))
-    out = out.withColumn("__rules", F.when(F.col("__lower").isNotNull(), active))
+    # Null checks beside the lambdas keep the planner from moving a column's computation into them, once for each element.
+    out = out.withColumn("__lower", F.when(F.rlike(text, F.lit(_any_rule())), lower))
+    named = F.flatten(F.transform(F.filter(table, lambda k: F.contains(F.col("__lower"), k["keyword"])), lambda k: k["rules"]))
+    out = out.withColumn("__named", F.when(F.col("__lower").isNotNull(), named))
+    # What stands before the name, or else after it, is looked for once for all names.
+    forms = F.array(*[F.rlike(text, F.lit(f"(?i)(?<= ){before}" if before else f"(?i){after}")) for _, before, after in FORMS])
+    out = out.withColumn("__forms", F.when(F.size("__named") > 0, forms))
+    active = F.filter("__named", lambda r: (r["form"] < 0) | F.get(F.col("__forms"), r["form"]))
+    out = out.withColumn("__rules", F.when(F.col("__forms").isNotNull(), active))
     found = F.array_sort(F.flatten(F.transform("__rules", lambda r: _detections(r, F.col(text)))))
     out = out.withColumn("__found", F.when(F.size("__rules") > 0, found))
     none = F.array().cast("array<struct<start:bigint,end:bigint,priority:int,label:string,suppressed:boolean>>")
     words = F.when(F.length(text) > 2, _spaces(F.col(text)) - 1).otherwise(F.lit(0).cast("long"))
     out = out.withColumns({"n_words": words, "licenses": F.when(F.size("__found") > 0, _judged(F.col("__found"))).otherwise(none)})
-    return out.drop(text, "__lower", "__rules", "__found")
+    return out.drop(text, "__lower", "__named", "__forms", "__rules", "__found")
 
 
 def run_license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,6 +39,13 @@ def test_rules_priorities_and_suppression(spark):
         "This work is in the public domain.": {"public-domain"},
         "GNU General Public License v3.0 or later": {"gpl-3"},
         "CC BY-NC-SA 4.0": {"cc-by-nc-sa"},
+        "Released under Apache 2.0": {"apache-2"},
+        "Creative Commons Attribution-ShareAlike 4.0": {"cc-by-sa"},
+        "CDDL 1.0": {"cddl-1"},
+        "GNU Library General Public License version 2": {"lgpl-2"},
+        "Expat license": {"mit"},
+        "covered by Apache 2.0": {"apache-2"},
+        "published by MIT Press, distributed by Ruby": set(),
         "a driving license and a zlib of words": set(),
         "she met the general public": set(),
     }
@@ -47,3 +54,36 @@ def test_rules_priorities_and_suppression(spark):
         text = list(cases)[r.doc_id]
         assert {d.label for d in r.licenses if not d.suppressed} == cases[text], (text, r.licenses)
     assert len(licenses.rules()) > 200 and licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def examples(parsed) -> list[str]:
+    """Texts for a parsed pattern that together take every alternative, with and without each optional part."""
+    out = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                options = [chr(value)]
+            case "IN":
+                options = [chr(c) for _, v in value for c in (range(v[0], v[1] + 1) if isinstance(v, tuple) else [v])]
+            case "BRANCH":
+                options = [x for branch in value[1] for x in examples(branch)]
+            case "SUBPATTERN":
+                options = examples(value[3])
+            case "MAX_REPEAT":
+                options = [*examples(value[2]), ""]
+            case _:
+                options = [""]
+        n = max(len(out), len(options))
+        out = [out[i % len(out)] + options[i % len(options)] for i in range(n)]
+    return out
+
+
+def test_every_rule_runs_on_all_that_it_matches(spark):
+    rows = []
+    for rule in licenses.rules():
+        matched = [x for x in examples(re._parser.parse(rule.pattern)) if re.search(f"(?<= )(?:{rule.pattern})(?= )", f" {x} ")]
+        assert matched, rule
+        rows += [(x, rule.label, rule.priority) for x in matched]
+    docs = spark.createDataFrame(rows, "text string, label string, priority int")
+    for r in licenses.scan_licenses(docs).collect():
+        assert (r.label, r.priority) in {(d.label, d.priority) for d in r.licenses}, r
