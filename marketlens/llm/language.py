@@ -34,7 +34,7 @@ DOCS_PER_LANGUAGE = 1500
 EM_STEPS = 3
 #: Longest piece in bytes, the space before a word included.
 PIECE_LENGTH = 8
-#: Longer words are scored in parts of so many bytes, so that products stay in range.
+#: Longer words are learned and scored in parts of so many bytes, so that products stay in range.
 WORD_PART = 40
 SMOOTHING = 0.05
 #: Letters a-z and all non-ASCII characters.
@@ -110,12 +110,17 @@ def forward(cuts: Lattice, chance: np.ndarray) -> np.ndarray:
     return alpha
 
 
-def word_scores(pieces: Pieces, chance: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Natural log probability of each word in each language."""
+def word_parts(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of at most ``WORD_PART`` bytes of words given as byte ranges: number of the word, start and end."""
     parts = np.maximum(1, -(-(end - start) // WORD_PART))
     word = np.repeat(np.arange(len(start)), parts)
     begin = start[word] + WORD_PART * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
-    stop = np.minimum(begin + WORD_PART, end[word])
+    return word, begin, np.minimum(begin + WORD_PART, end[word])
+
+
+def word_scores(pieces: Pieces, chance: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Natural log probability of each word in each language."""
+    word, begin, stop = word_parts(start, end)
     out = np.zeros((len(start), chance.shape[1]))
     for a in range(0, len(word), 20_000):
         b = slice(a, a + 20_000)
@@ -153,7 +158,7 @@ class LanguageModel:
 
 
 def _labelled_words(docs: DataFrame, key: Column, per_language: int) -> DataFrame:
-    """Word counts by language over a bounded number of whole labelled texts."""
+    """Counts of words, long ones in parts, by language over a bounded number of whole labelled texts."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = {r["lang"]: min(1.0, per_language / r["count"]) for r in labelled.groupBy("lang").count().collect()}
     if not share:
@@ -164,17 +169,19 @@ def _labelled_words(docs: DataFrame, key: Column, per_language: int) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text"):
             found = arrays.words(*arrays.utf8(piece.column("text")), LETTERS)
+            word, start, end = word_parts(found.start, found.end)
+            row = found.row[word]
             names = piece.column("lang").to_pylist()
             numbers = {name: i for i, name in enumerate(dict.fromkeys(names))}
-            language = np.array([numbers[n] for n in names], np.uint64)[found.row]
-            keys = arrays.mix(found.hashes() + language * np.uint64(0x9E3779B97F4A7C15))
+            language = np.array([numbers[n] for n in names], np.uint64)[row]
+            keys = arrays.mix(arrays.hash_ranges(found.data, start, end) + language * np.uint64(0x9E3779B97F4A7C15))
             _, first, n = np.unique(keys, return_index=True, return_counts=True)
-            words = [found.data[a:b].tobytes() for a, b in zip(found.start[first].tolist(), found.end[first].tolist(), strict=True)]
-            langs = [names[r] for r in found.row[first].tolist()]
+            words = [found.data[a:b].tobytes() for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
+            langs = [names[r] for r in row[first].tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["lang", "word", "n"])
 
     counted = chosen.select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
-    return counted.where(F.octet_length("word") <= WORD_PART).groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
 def fit(

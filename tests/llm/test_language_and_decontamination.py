@@ -101,3 +101,14 @@ def test_segmentations_are_summed():
     data = language.np.frombuffer(b"ab", "u1")
     got = language.np.exp(language.word_scores(pieces, chance, data, language.np.array([0]), language.np.array([2])))[0, 0]
     assert abs(got - (0.1 * 0.2 * 0.3 + 0.25 * 0.3 + 0.1 * 0.15)) < 1e-12
+
+
+def test_scripts_without_spaces_are_learned(spark):
+    # Made-up runs of Thai and Chinese characters, each longer than a word is scored in one go.
+    rng = random.Random(4)
+    letters = {"th": "กขคงจชซดตถทนบปผพฟมยรลวสหอ", "zh": "的一是在不了有和人这中大为上个国我以要他"}
+    rows = [(i, "".join(rng.choice(letters[lang]) for _ in range(60)), lang) for i, lang in enumerate(["th", "zh"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs.where("doc_id < 30"))
+    assert model.languages == ["th", "zh"]
+    assert all(r.lang_pred == r.lang for r in language.identify(docs.where("doc_id >= 30"), model).collect())
