@@ -71,9 +71,15 @@ class Words:
         return hash_ranges(self.data, self.start, self.end)
 
 
-def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
-    """Maximal runs of ``alphabet`` bytes within each row of lower-cased text."""
-    data = LOWER[data]
+def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of the ranges that begin at ``starts``, end to end."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray, *, lower: bool = True) -> Words:
+    """Maximal runs of ``alphabet`` bytes within each row of text, lower-cased unless asked otherwise."""
+    data = LOWER[data] if lower else data
     inside = alphabet[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
