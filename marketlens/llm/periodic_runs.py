@@ -99,7 +99,7 @@ class SuffixLinks:
         parent, length, leaf = [], [], [0] * n
         stack: list[int] = []
         sizes = self.size[order].tolist()
-        for at, shared, size in zip(order.tolist(), [0, *common.tolist()], sizes, strict=True):
+        for at, shared, size in zip(order.tolist(), [0, *common.tolist()][: len(order)], sizes, strict=True):
             last = -1
             while stack and length[stack[-1]] > shared:
                 last = stack.pop()

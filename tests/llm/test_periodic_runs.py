@@ -83,3 +83,8 @@ def test_other_columns_stay_and_empty_tables_pass(spark):
     got = {r.doc_id: (r.n, r.collapsed, [tuple(x) for x in r.runs]) for r in periodic_runs.find_periodic_runs(docs).collect()}
     assert got == {1: (5, "no no no no no no!", []), 2: (None, "go", [(0, 7, 1)])}
     assert periodic_runs.summarise_periodic_runs(docs.where("false")).count() == 0
+
+
+def test_texts_without_a_repeated_word():
+    none = np.zeros(0, np.int64)
+    assert periodic_runs.find_runs(none, none) == []
