@@ -35,9 +35,11 @@ from pyspark.sql import functions as F
 from marketlens.llm import arrays, bpe, storage
 
 #: Text bytes in a block.
-BLOCK_BYTES = 4 << 20
-#: A task keeps the alignment of so many distinct parts of text, or so many links, before it starts afresh.
-KEPT_PARTS, KEPT_LINKS = 300_000, 4_000_000
+BLOCK_BYTES = 2 << 20
+#: So many distinct parts of text are aligned at once.
+ALIGNED_PARTS = 20_000
+#: A task keeps the alignment of so many parts, or so many links, before it starts afresh.
+KEPT_PARTS, KEPT_LINKS = 100_000, 2_000_000
 #: White space beside a space, where cuts at spaces would change tokens.
 _RUNS = re.compile(r"\s\s|\s$")
 
@@ -166,24 +168,25 @@ class Tokenizers:
         for token, i in ranks.items():
             self.bytes_a[i] = token
         self.bytes_b = [_piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.sizes_a, self.sizes_b = (np.array([len(t) for t in side]) for side in (self.bytes_a, self.bytes_b))
 
     def align(self, parts: list[str]) -> tuple[Alignment, np.ndarray]:
         """Alignment of texts that stand behind a space each, and which of them both tokenizers keep as they are.
 
         The others take part without tokens.
         """
-        ids_a = [self.a.encode_ordinary(" " + p) for p in parts]
+        texts = [" " + p for p in parts]
+        ids_a = [self.a.encode_ordinary(t) for t in texts]
         ids_b = self.b.encode(parts, num_threads=1) if parts else []
         same = np.ones(len(parts), bool)
-        for i, (part, a, b) in enumerate(zip(parts, ids_a, ids_b, strict=True)):
-            whole = b" " + part.encode()
-            if b"".join([self.bytes_b[t] for t in b]) != whole or b"".join([self.bytes_a[t] for t in a]) != whole:
+        for i, (text, a, b) in enumerate(zip(texts, ids_a, ids_b, strict=True)):
+            whole = text.encode()
+            if b"".join(map(self.bytes_b.__getitem__, b)) != whole or b"".join(map(self.bytes_a.__getitem__, a)) != whole:
                 same[i], ids_a[i], ids_b[i] = False, [], []
         sides = []
-        for ids, sizes in ((ids_a, self.sizes_a), (ids_b, self.sizes_b)):
-            flat = np.fromiter(itertools.chain.from_iterable(ids), np.int64)
-            sides.append(Side(flat, np.array([len(x) for x in ids], np.int64), sizes[flat]))
+        for ids, tokens in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
+            flat = list(itertools.chain.from_iterable(ids))
+            sizes = np.array([len(tokens[i]) for i in flat], np.int64)
+            sides.append(Side(np.array(flat, np.int64), np.array([len(x) for x in ids], np.int64), sizes))
         return Alignment.of(*sides), same
 
 
@@ -213,17 +216,20 @@ class _Parts:
     def learn(self) -> None:
         """Aligns the parts that got a number since the last call."""
         new = list(itertools.islice(self.numbers, len(self.groups), None))
-        if not new:
-            return
+        learned = [self._aligned(new[i : i + ALIGNED_PARTS]) for i in range(0, len(new), ALIGNED_PARTS)]
+        self.counts = np.concatenate([self.counts, *(counts for counts, _ in learned)], axis=1)
+        self.pairs = np.concatenate([self.pairs, *(pairs for _, pairs in learned)])
+
+    def _aligned(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Figures of some parts, and the pairs of ids that their links join."""
         found, same = self.tokenizers.align(new)
         links = found.overlaps()
         a = np.repeat(np.arange(len(links.starts) - 1), np.diff(links.starts))
         part = np.repeat(np.arange(len(new)), found.a.counts)
         summed = lambda x, of: np.bincount(of, x, len(new)).astype(np.int64)
         counts = (found.a.counts, found.b.counts, np.bincount(found.part, minlength=len(new)), summed(None, part[a]), summed(found.shared_group_counts(), part), ~same)
-        self.counts = np.concatenate([self.counts, np.stack(counts)], axis=1)
-        self.pairs = np.concatenate([self.pairs, found.a.ids[a] << 32 | found.b.ids[links.columns]])
         self.groups += found.described()
+        return np.stack(counts), found.a.ids[a] << 32 | found.b.ids[links.columns]
 
     def cut(self, text: str) -> list[str]:
         """Parts of a text, each without the space before it."""
