@@ -40,6 +40,8 @@ BLOCK_BYTES = 2 << 20
 ALIGNED_PARTS = 20_000
 #: A task keeps the alignment of so many parts, or so many links, before it starts afresh.
 KEPT_PARTS, KEPT_LINKS = 100_000, 2_000_000
+#: Up to so many distinct pairs of linked ids, their counts go to all tasks; more are joined to the blocks.
+SENT_PAIRS = 2_000_000
 #: White space beside a space, where cuts at spaces would change tokens.
 _RUNS = re.compile(r"\s\s|\s$")
 
@@ -269,6 +271,7 @@ def align_tokenizers(
     text_col: str = "text",
     byte_vocabulary: str | None = None,
     piece_model: str | None = None,
+    sent_pairs: int = SENT_PAIRS,
 ) -> DataFrame:
     """One row per document: ``id``, numbers of tokens, groups and links, how common its links are, and its groups' digest.
 
@@ -305,23 +308,47 @@ def align_tokenizers(
     # One row for each token of the vocabulary at most.
     highest = F.broadcast(totals.groupBy("a").agg(F.max("count").alias("highest")))
     totals = storage.written(totals.join(highest, "a").select("pairs", "count", (F.col("count") == F.col("highest")).alias("best")), "pairs")
+    out = f"{plain.replace('array<', '').replace('>', '')}, n_best long, count_sum long"
+    if totals.count() <= sent_pairs:
+        table = totals.toArrow().sort_by("pairs")
+        sent = spark.sparkContext.broadcast([table.column(c).to_numpy() for c in ("pairs", "count", "best")])
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, count, best = sent.value
+            for batch in batches:
+                for values in _lists(batch):
+                    at = np.searchsorted(known, values.pop("pairs").to_numpy())
+                    yield _rated(values, count[at], best[at])
+
+        return blocks.drop("block", "documents").mapInArrow(look_up, out)
+
     answers = held.join(totals, "pairs").groupBy("block").agg(F.collect_list(F.struct("position", "count", "best")).alias("answers"))
-    answered = blocks.drop("pairs", "documents").join(answers, "block", "left")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                values = {c: batch.column(c)[i].values for c in batch.schema.names if c != "block"}
+            for values in _lists(batch):
                 found = values.pop("answers")
-                order = np.zeros((2, 0 if found is None else len(found)), np.int64)
-                if found is not None:
-                    order[:, found.field("position").to_numpy()] = found.field("count").to_numpy(), found.field("best").to_numpy(zero_copy_only=False)
-                ends, links = (values.pop(c).to_numpy() for c in ("ends", "links"))
-                sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(order[:, links], axis=1)], axis=1)
-                sums = np.diff(sums[:, np.concatenate([[0], ends])], axis=1)
-                yield pa.RecordBatch.from_arrays([*values.values(), pa.array(sums[1]), pa.array(sums[0])], [*values, "n_best", "count_sum"])
-
-    return answered.mapInArrow(rate, f"{plain.replace('array<', '').replace('>', '')}, n_best long, count_sum long")
+                figures = np.zeros((2, len(found)), np.int64)
+                figures[:, found.field("position").to_numpy()] = found.field("count").to_numpy(), found.field("best").to_numpy(zero_copy_only=False)
+                yield _rated(values, *figures)
+
+    empty = F.array().cast("array<struct<position: int, count: long, best: boolean>>")
+    answered = blocks.drop("pairs", "documents").join(answers, "block", "left").drop("block").withColumn("answers", F.coalesce("answers", empty))
+    return answered.mapInArrow(rate, out)
+
+
+def _lists(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Array]]:
+    """The arrays of each row by column."""
+    for i in range(len(batch)):
+        yield {name: column[i].values for name, column in zip(batch.schema.names, batch.columns, strict=True)}
+
+
+def _rated(values: dict[str, pa.Array], count: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    """The documents of a block with the sums over their links, given the figures of the block's distinct pairs."""
+    ends, links = (values.pop(c).to_numpy() for c in ("ends", "links"))
+    bounds = np.concatenate([[0], ends])
+    sums = [np.diff(np.concatenate([[0], np.cumsum(x[links], dtype=np.int64)])[bounds]) for x in (best, count)]
+    return pa.RecordBatch.from_arrays([*values.values(), *map(pa.array, sums)], [*values, "n_best", "count_sum"])
 
 
 def run_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:

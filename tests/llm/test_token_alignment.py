@@ -66,6 +66,8 @@ def test_query_equals_a_plain_loop(spark, tmp_path):
         digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
         want.append((i, n_a, n_b, n_groups, len(seen), sum(count[p] == highest[p[0]] for p in seen), sum(count[p] for p in seen), digest, n_shared))
     assert sorted(tuple(r) for r in token_alignment.run_token_alignment(spark, str(tmp_path)).collect()) == sorted(want)
+    joined = token_alignment.align_tokenizers(spark.read.parquet(f"{tmp_path}/documents.parquet"), sent_pairs=0)
+    assert sorted((r.id, r.n_best, r.count_sum) for r in joined.collect()) == sorted((w[0], w[5], w[6]) for w in want)
 
 
 def test_empty_table(spark):
