@@ -8,34 +8,43 @@ moves a few bytes per distinct key of a block, and a frequent key costs one entr
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm import arrays, storage
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Blocks whose keys share a bucket of the exchange; keeps each bucket's size alike at any scale.
-BLOCKS_PER_BUCKET = 4
+BLOCKS_PER_BUCKET = 8
+
+
+def block_number(partition: int, position: int) -> int:
+    """A number of 63 bits, different for each block and the same in every run; blocks spread evenly over the range."""
+    mask, number = (1 << 63) - 1, partition << 24 | position
+    for factor in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93):
+        number = number * factor & mask
+        number ^= number >> 32
+    return number
 
 
 def packed(docs: DataFrame, *, text_col: str = "text", limit: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` written with one row per block: a random ``block`` number and every column as an array."""
+    """``docs`` written with one row per block: a ``block`` number and every column as an array."""
     names = docs.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, done = [], 0, 0
 
         def block() -> pa.RecordBatch:
             table = pa.Table.from_batches(held).combine_chunks()
             columns = [c.chunk(0) if c.num_chunks else pa.array([], c.type) for c in table.columns]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-            number = pa.array([int.from_bytes(os.urandom(8), "little") >> 1], pa.int64())
+            number = pa.array([block_number(TaskContext.get().partitionId(), done)], pa.int64())
             return pa.RecordBatch.from_arrays([number, *lists], ["block", *names])
 
         for piece in arrays.pieces(batches, text_col, limit // 8):
@@ -43,7 +52,7 @@ def packed(docs: DataFrame, *, text_col: str = "text", limit: int = BLOCK_BYTES)
             size += piece.column(text_col).nbytes
             if size >= limit:
                 yield block()
-                held, size = [], 0
+                held, size, done = [], 0, done + 1
         if held:
             yield block()
 
@@ -51,6 +60,13 @@ def packed(docs: DataFrame, *, text_col: str = "text", limit: int = BLOCK_BYTES)
     return storage.written(docs.mapInArrow(pack, schema), "blocks")
 
 
+def distinct_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and how often each occurs; sorts ``keys`` in place."""
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.diff(first, append=len(keys))
+
+
 def bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket starts and ends in sorted 64-bit keys."""
     edges = [(b << 64) // buckets for b in range(1, buckets)]
@@ -112,3 +128,15 @@ def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
 def joined(parts: list[bytes] | None) -> np.ndarray:
     """The totals of a block's answers end to end."""
     return np.frombuffer(b"".join(parts or []), np.int64)
+
+
+def looked_up(keys: np.ndarray, parts: list[bytes] | None) -> np.ndarray:
+    """The total of each of a block's keys, one range of keys after the other to bound the memory for sorting."""
+    totals, out, done = joined(parts), np.zeros(len(keys), np.int64), 0
+    group = (keys >> np.uint64(60)).astype(np.uint8)
+    for k in range(16):
+        which = np.flatnonzero(group == k)
+        distinct, place = np.unique(keys[which], return_inverse=True)
+        out[which] = totals[done : done + len(distinct)][place] if len(which) else 0
+        done += len(distinct)
+    return out

@@ -41,7 +41,7 @@ BANDS, BAND_ROWS = 42, 5
 #: A prime, so that any step through the slots visits all of them.
 SLOTS = 421
 #: A pair is confirmed on its full sets unless its estimate lies so many standard deviations too low.
-DEVIATIONS = 4
+DEVIATIONS = 5.3
 #: 64-bit words of an odd sketch. Its bound is sharp for sets of up to about half as many shingles as it has bits.
 SKETCH_WORDS = 64
 #: Members of a band compared at once.

@@ -30,6 +30,7 @@ from marketlens.llm import storage
 
 MAGIC = b"\x1f\x8b\x08"
 DEDUP_BYTES = 100
+TASKS_PER_CORE = 20
 SPLIT_BYTES = 16 << 20
 BATCH_BYTES = 8 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -203,7 +204,9 @@ def read_archives(archives: DataFrame, *, split_bytes: int = SPLIT_BYTES) -> Dat
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # With a number of partitions, adaptive execution doesn't merge these small rows into a few tasks.
+    tasks = min(ranges.count(), TASKS_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(max(1, tasks), "path", "start").mapInArrow(read, RECORDS)
 
 
 def run_warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from marketlens.llm import warc
 
 
@@ -42,6 +44,8 @@ def test_every_split_size_gives_each_record_once(spark, pages, tmp_path):
     for split in (97, 1000, 1 << 20):
         found = warc.read_archives(archives, split_bytes=split).collect()
         assert sorted(int(r.record_id) for r in found) == sorted(p[0] for p in pages[:310])
+    tasks = warc.read_archives(archives, split_bytes=1000).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 10
     assert gzip.open(archives.first().path.removeprefix("file://")).read().count(b"WARC/1.1\r\n") == 310
 
 
