@@ -3,6 +3,10 @@
 Each stage takes and returns a table of documents; between stages the table is
 written as Parquet to the session's shared folder, so a lost executor or a
 restarted stage never repeats earlier ones.
+
+Defined results: the first stage drops null texts and texts without letters; of repeated rows one stays;
+an empty table stays empty; the documents' own columns keep their values, except that token ids replace a
+column of that name.
 """
 
 from __future__ import annotations
@@ -30,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of the benchmark out of the texts."""
-    found = decontaminate.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return decontaminate.remove_contamination(found)
+    own = {c: f"__{c}" for c in (decontaminate.N_WORDS, decontaminate.HITS, decontaminate.ITEMS)}
+    found = decontaminate.find_contamination(docs.withColumnsRenamed(own), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return decontaminate.remove_contamination(found).withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
