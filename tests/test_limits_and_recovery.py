@@ -47,17 +47,17 @@ def test_records_with_long_and_quoted_fields_are_counted(monkeypatch, block):
     assert archive._copy_records(io.BytesIO(data), out) == 4 and out.getvalue() == data
 
 
-def test_lock_of_a_killed_run_lapses(scratch):
-    with RefreshLock(scratch):
+def test_lock_of_a_killed_run_lapses(spark, scratch):
+    with RefreshLock(spark, scratch):
         with pytest.raises(RefreshError):
-            RefreshLock(scratch).__enter__()
+            RefreshLock(spark, scratch).__enter__()
     path = os.path.join(scratch, "_refresh.lock")
     assert not os.path.exists(path)
     with open(path, "w") as f:
         f.write("left by a killed run")
     with pytest.raises(RefreshError):
-        RefreshLock(scratch).__enter__()
+        RefreshLock(spark, scratch).__enter__()
     os.utime(path, (time.time() - 500, time.time() - 500))
-    with RefreshLock(scratch):
+    with RefreshLock(spark, scratch):
         assert os.path.exists(path)
     assert not os.path.exists(path)
