@@ -6,6 +6,7 @@ documents costs a few numpy passes instead of a Python loop per word.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,6 +45,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+_LIBC = ctypes.CDLL(None)
+
+
+def release_memory() -> None:
+    """Gives free memory back to the system: a Python worker lives on and would keep it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with at most ``limit`` bytes of text each, or a single longer row."""
     for batch in batches:
@@ -53,8 +64,10 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE_BYTE
         while start < len(batch):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            release_memory()
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 @dataclass

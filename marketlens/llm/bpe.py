@@ -305,6 +305,7 @@ def decode(encoded: DataFrame, *, ids_col: str = "token_ids", out_col: str = "de
     fields = [f for f in encoded.schema if f.name not in (ids_col, out_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays.release_memory()
         model = Vocabulary(shared.value)
         names = [f.name for f in fields]
         for batch in batches:

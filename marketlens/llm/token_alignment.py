@@ -295,13 +295,14 @@ def align_tokenizers(
             holders = np.bincount(np.unique(row * max(len(distinct), 1) + which) % max(len(distinct), 1), minlength=len(distinct))
             number = int.from_bytes(os.urandom(8), "little") >> 1
             columns = {"id": piece.column("id"), **{c: pa.array(sums[c]) for c in counts}, "groups_sha256": pa.array(digests, pa.string())}
-            columns |= {"ends": pa.array(ends), "links": pa.array(which, pa.int32()), "pairs": pa.array(distinct), "documents": pa.array(holders, pa.int64())}
+            columns |= {"ends": pa.array(ends), "pairs": pa.array(distinct), "documents": pa.array(holders, pa.int64())}
             lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["block", *columns])
+            links = pa.array([which.astype(_position_type(len(distinct))).tobytes()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *lists, links], ["block", *columns, "links"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     plain = f"id array<{id_type}>, {', '.join(f'{c} array<long>' for c in counts)}, groups_sha256 array<string>"
-    blocks = storage.written(docs.mapInArrow(align, f"block long, {plain}, ends array<long>, links array<int>, pairs array<long>, documents array<long>"), "alignments")
+    blocks = storage.written(docs.mapInArrow(align, f"block long, {plain}, ends array<long>, pairs array<long>, documents array<long>, links binary"), "alignments")
 
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "documents")).alias("position", "held")).select("block", "position", "held.*")
     totals = held.groupBy("pairs").agg(F.sum("documents").alias("count")).withColumn("a", F.shiftright("pairs", 32))
@@ -314,6 +315,7 @@ def align_tokenizers(
         sent = spark.sparkContext.broadcast([table.column(c).to_numpy() for c in ("pairs", "count", "best")])
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arrays.release_memory()
             known, count, best = sent.value
             for batch in batches:
                 for values in _lists(batch):
@@ -325,6 +327,7 @@ def align_tokenizers(
     answers = held.join(totals, "pairs").groupBy("block").agg(F.collect_list(F.struct("position", "count", "best")).alias("answers"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays.release_memory()
         for batch in batches:
             for values in _lists(batch):
                 found = values.pop("answers")
@@ -337,16 +340,21 @@ def align_tokenizers(
     return answered.mapInArrow(rate, out)
 
 
-def _lists(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Array]]:
-    """The arrays of each row by column."""
+def _position_type(pairs: int) -> type:
+    """Of the positions by which a block's links name their pairs."""
+    return np.uint16 if pairs <= 1 << 16 else np.uint32
+
+
+def _lists(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Array | bytes]]:
+    """The arrays of each row by column, and its links."""
     for i in range(len(batch)):
-        yield {name: column[i].values for name, column in zip(batch.schema.names, batch.columns, strict=True)}
+        yield {name: column[i].as_py() if name == "links" else column[i].values for name, column in zip(batch.schema.names, batch.columns, strict=True)}
 
 
 def _rated(values: dict[str, pa.Array], count: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
     """The documents of a block with the sums over their links, given the figures of the block's distinct pairs."""
-    ends, links = (values.pop(c).to_numpy() for c in ("ends", "links"))
-    bounds = np.concatenate([[0], ends])
+    links = np.frombuffer(values.pop("links"), _position_type(len(count)))
+    bounds = np.concatenate([[0], values.pop("ends").to_numpy()])
     sums = [np.diff(np.concatenate([[0], np.cumsum(x[links], dtype=np.int64)])[bounds]) for x in (best, count)]
     return pa.RecordBatch.from_arrays([*values.values(), *map(pa.array, sums)], [*values, "n_best", "count_sum"])
 
