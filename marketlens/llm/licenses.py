@@ -4,11 +4,13 @@ A text is reduced to its words, separated by single spaces. Rules are regular
 expressions over them; a rule runs only on texts that hold its keyword and the words
 that it needs beside the name. Each rule has a priority: an
 identifier tag counts more than a licensing notice, and that more than a mere name.
-A detection is suppressed if another one of at least its priority covers it.
+Licenses are also known by sentences of their own texts, which count as notices; line
+breaks and comment marks within them don't matter. A detection is suppressed if another
+one of at least its priority covers it.
 
 Defined results: null or word-free text has no detections and score 0; several rules
 of the same span and priority leave the first by label; repeated documents are scanned
-one by one.
+one by one. Columns named ``n_words`` or ``licenses`` are replaced.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.matches import totals_before
+from marketlens.llm.matches import before_each, totals_before
 
 #: Everything but digits, ASCII letters and non-ASCII characters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -102,6 +104,46 @@ FAMILIES = (
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("zpl-2", "zope", "zope public license(?: version)?(?: 2(?: [01])?)?"),
 )
+#: Label, keyword, and a sentence that only this license's own text or its standard header has, as a pattern over words.
+TEXTS = (
+    ("0bsd", "permission to use", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("agpl-3", "affero general", "gnu affero general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "network server", "specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("apache-1", "apache software foundation", "this product includes software developed by the apache software foundation"),
+    ("apache-2", "each contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce"),
+    ("apache-2", "unless required by", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("artistic-1", "the intent of this", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2", "this license establishes", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "neither the name", "neither the names? (?:of )?(?:[^ ]+ ){1,12}?(?:nor the names of (?:its|any|other|the) )?(?:[^ ]+ )?contributors may be used to endorse or promote products"),
+    ("bsd-4-clause", "all advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsl-1", "to any person or organization", "to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("cc0-1", "dedicated the work", "dedicated the work to the public domain by waiving all of (?:his or her|their) rights to the work worldwide"),
+    ("cc0-1", "the laws of most", "the laws of most jurisdictions throughout the world automatically confer exclusive copyright and related rights"),
+    ("epl-1", "eclipse public", "made available under the terms of the eclipse public license v1 0 which accompanies this distribution"),
+    ("gfdl-1", "functional and useful", "to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("gpl-2", "general public", "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-2", "the licenses for", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3", "general public", "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3", "general public", "gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("isc", "permission to use", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("lgpl-2", "general public", "gnu (?:lesser|library) general public license as published by the free software foundation either version 2"),
+    ("lgpl-2", "specially designated", "applies to some specially designated (?:free software foundation )?software"),
+    ("lgpl-3", "general public", "gnu lesser general public license as published by the free software foundation either version 3"),
+    ("lgpl-3", "general public", "gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("mit", "permission is hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software"),
+    ("mpl-1", "mozilla", "the contents of this file are subject to the mozilla public license version 1"),
+    ("mpl-2", "this source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ncsa", "permission is hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software"),
+    ("ofl-1", "open font", "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects"),
+    ("postgresql", "permission to use", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("psf-2", "psf is making", "psf is making python available to licensee on an as is basis"),
+    ("unlicense", "this is free and", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "everyone is permitted", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed"),
+    ("zlib", "in no event will the authors", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "the origin of this", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+)
 _GRANTED = "(?:licen[cs]ed|released|distributed|published|available|provided|redistributed?|covered) (?:and provided )?"
 #: How a license is named: priority, what stands before the name and what after it. Works are also published by
 #: people and companies, so that a name after a mere "by" needs the word license.
@@ -127,8 +169,9 @@ class Rule:
 
 
 def rules() -> list[Rule]:
-    """All signatures: each phrase, and each license name in each form."""
+    """All signatures: each phrase, each sentence of a license text, and each license name in each form."""
     out = [Rule(label, phrase, phrase, PHRASE) for phrase, label in PHRASES.items()]
+    out += [Rule(label, keyword, sentence, NOTICE) for label, keyword, sentence in TEXTS]
     for label, keyword, name in FAMILIES:
         out += [Rule(label, keyword, f"{before}{name}{after}", priority, form) for form, (priority, before, after) in enumerate(FORMS)]
         if any(word in name for word in PLAIN_NAMES):
@@ -161,18 +204,17 @@ def _detections(rule: Column, text: Column) -> Column:
 
 def _judged(found: Column) -> Column:
     """Marks detections that an earlier one (by start, then length, then priority) of at least their priority covers."""
-    state = F.struct(F.array().cast("array<boolean>").alias("covered"), F.array_repeat(F.lit(-1).cast("long"), TAG + 1).alias("reach"))
-
-    def step(s: Column, d: Column) -> Column:
-        end, priority = -d["minus_end"], -d["minus_priority"]
-        # reach[p]: how far detections of priority p or more have reached.
-        covered = F.get(s["reach"], priority) >= end
-        reach = F.transform(s["reach"], lambda r, p: F.when(p <= priority, F.greatest(r, end)).otherwise(r))
-        return F.struct(F.concat(s["covered"], F.array(covered)).alias("covered"), reach.alias("reach"))
-
-    covered = F.aggregate(found, state, step, lambda s: s["covered"])
+    # reach[p]: how far detections of priority p or more have reached.
+    nowhere = F.array_repeat(F.lit(-1).cast("long"), TAG + 1)
+    reach = F.transform(found, lambda d: F.transform(nowhere, lambda none, p: F.when(p <= -d["minus_priority"], -d["minus_end"]).otherwise(none)))
+    farther = lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y))
     return F.zip_with(
-        found, covered, lambda d, c: F.struct(d["start"].alias("start"), (-d["minus_end"]).alias("end"), (-d["minus_priority"]).alias("priority"), d["label"].alias("label"), c.alias("suppressed"))
+        found,
+        before_each(reach, nowhere, farther),
+        lambda d, r: F.struct(
+            d["start"].alias("start"), (-d["minus_end"]).alias("end"), (-d["minus_priority"]).alias("priority"),
+            d["label"].alias("label"), (F.get(r, -d["minus_priority"]) >= -d["minus_end"]).alias("suppressed"),
+        ),
     )
 
 

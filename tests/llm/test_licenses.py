@@ -56,6 +56,48 @@ def test_rules_priorities_and_suppression(spark):
     assert len(licenses.rules()) > 200 and licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_licenses_are_known_by_their_own_texts(spark):
+    mit = """
+     * Permission is hereby granted, free of charge, to any person obtaining a copy
+     * of this software and associated documentation files (the "Software"), to deal
+     * in the Software without restriction"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:"""
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    published = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {}"
+    cases = {
+        mit: {"mit"},
+        mit.replace("in the Software without", "with the Software without"): {"ncsa"},
+        mit.replace("free of charge", "for a fee"): set(),
+        bsd: {"bsd"},
+        bsd + " Neither the name of the Example Company nor the names of its contributors may be used to endorse or promote products": {"bsd", "bsd-3-clause"},
+        bsd.replace("are permitted", "are forbidden"): set(),
+        grant + ", provided that the above copyright notice appears": {"isc"},
+        grant + ".": {"0bsd"},
+        grant.replace("hereby", "not"): set(),
+        published.format("", "2 of the License"): {"gpl-2"},
+        published.format("Lesser ", "2.1 of the License"): {"lgpl-2"},
+        "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0.": {"mpl-2"},
+        "Unless required by law, software is distributed on a CD": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    for r in licenses.scan_licenses(docs).collect():
+        text = list(cases)[r.doc_id]
+        assert {d.label for d in r.licenses if not d.suppressed} == cases[text], (text, r.licenses)
+
+
+def test_suppression_equals_plain_python_on_many_detections(spark):
+    rng = random.Random(8)
+    parts = ["SPDX-License-Identifier: MIT", "under the MIT license", "licensed under the Apache License, version 2.0", "CC BY-NC 4.0", "GPLv3", "and"]
+    rows = [(i, " ".join(rng.choice(parts) for _ in range(n))) for i, n in enumerate([3, 50, 900, 900])]
+    for r in licenses.scan_licenses(spark.createDataFrame([*rows, rows[1]], "doc_id long, text string")).collect():
+        seen = []
+        for d in r.licenses:
+            assert d.suppressed == any(end >= d.end and priority >= d.priority for end, priority in seen), (r.doc_id, d)
+            seen.append((d.end, d.priority))
+        assert len(seen) > 1000 or r.doc_id < 2
+
+
 def examples(parsed) -> list[str]:
     """Texts for a parsed pattern that together take every alternative, with and without each optional part."""
     out = [""]
