@@ -57,7 +57,35 @@ def test_long_runs_finish_and_bank_accounts_need_their_checksum(spark):
 def test_masking(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS[:8])], "doc_id long, text string")
     masked = [r.text for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
-    assert masked[0] is None and masked[1] == ""
+    assert masked[0] is None and masked[1] == "" and masked[2] == "Mail to <EMAIL>, or <EMAIL><EMAIL>!"
     assert masked[4] == "card <CARD> or 4111-1111-1111-1112" and masked[5] == "é🙂 call <PHONE> now, +12 3"
     assert masked[6] == "IBAN <IBAN>; GB83 WEST 1234 5698 7654 32" and masked[7] == "a@b"
     assert docs.where(F.lit(False)).transform(personal_data.mask_personal_data).count() == 0
+
+
+def test_context_and_checks_decide_which_spans_count(spark):
+    # All numbers, passwords and keys here are made up for the test.
+    key = "AKIA" + "EXAMPLE0" * 2
+    cases = {
+        "She was born on 1984-02-29 in Ulm": (["birth"], "She was born on <BIRTH> in Ulm"),
+        "Geburtstag: 3.12.1990.": (["birth"], "Geburtstag: <BIRTH>."),
+        "The shop opened on 1984-02-29": ([], None),
+        "her SSN is 219-09-9999": (["ssn"], "her SSN is <SSN>"),
+        "part 219-09-9999 is sold out": ([], None),
+        "her SSN is 000-09-9999 or 219-00-9999": ([], None),
+        'password = "hunter42x" and on': (["password"], '<PASSWORD>" and on'),
+        "Password: required for all": ([], None),
+        "api_key:abc12": ([], None),
+        f"id {key}, {key[:-1]}": (["key"], f"id <KEY>, {key[:-1]}"),
+        "-----BEGIN RSA PRIVATE KEY-----": (["key"], "<KEY>"),
+        "-----BEGIN PUBLIC KEY-----": ([], None),
+        "secret " * 20_000: ([], None),
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.personal_data for r in personal_data.find_personal_data(docs.union(docs.where("doc_id = 0"))).collect()}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    for i, (text, (kinds, without)) in enumerate(cases.items()):
+        assert [s.kind for s in found[i]] == kinds, (text[:80], found[i])
+        assert masked[i] == (without or text), text[:80]
+        assert all(s.score >= personal_data.MIN_SCORE for s in found[i])
+    assert personal_data.find_personal_data(docs.limit(0)).count() == 0
