@@ -7,8 +7,8 @@ list's worst value) and an upper bound (they are at the value read last). Readin
 stops once no candidate outside the best can reach them; the scores of those left
 are then completed.
 
-The candidates lie in blocks of bounded size, which meet each block of queries in a
-task of their own; the best of each block are then merged.
+The candidates lie in blocks of bounded size. Each belongs to one group of blocks, and every group
+gets a copy of the queries, which are few; the best of each group are then merged.
 
 Defined results: rows with a null id, a null vector, or a null or non-finite
 component take no part; fully repeated rows count once; a query meets vectors of
@@ -28,6 +28,8 @@ from marketlens.llm import storage
 
 CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 1024
+#: Candidate blocks that share one copy of the queries, once there are enough groups to occupy all cores.
+BLOCKS_PER_GROUP = 16
 #: Shares of the lists that are read before each look at the bounds.
 DEPTHS = (0.25, 0.5, 0.75, 1.0)
 #: Sums of whole numbers below this are exact in double precision.
@@ -92,14 +94,13 @@ class SortedLists:
         falling = query > 0
         order = np.where(falling, self.order[::-1], self.order)
         worth = np.where(falling, self.sorted[::-1], self.sorted) * query
-        shown, seen, done = np.zeros(n), np.zeros((n, width), bool), 0
+        shown, unread, done = np.zeros(n), np.ones((n, width)), 0
         for share in DEPTHS:
             depth = max(done + 1, int(n * share))
             rows = order[done:depth]
             shown += np.bincount(rows.reshape(-1), worth[done:depth].reshape(-1), n)
-            seen[rows, np.arange(width)] = True
+            unread[rows, np.arange(width)] = 0
             done = depth
-            unread = ~seen
             lower, upper = shown + unread @ worth[-1], shown + unread @ worth[done - 1]
             bar = np.partition(lower[other], -k)[-k]
             left = np.flatnonzero(other & (upper >= bar))
@@ -115,13 +116,13 @@ def search(
     usable = storage.written(whole_vectors(vectors, id_col, vector_col, scale), "vectors")
     wanted = vectors.where(is_query).select(F.col(id_col).cast("long").alias("id")).distinct()
     candidates = storage.written(_blocks(usable, CANDIDATES_PER_BLOCK).withColumn("c", F.monotonically_increasing_id()), "candidates")
-    queries = storage.written(_blocks(usable.join(wanted, "id"), QUERIES_PER_BLOCK).withColumn("q", F.monotonically_increasing_id()), "queries")
-    # Only the block numbers meet here; each pair of blocks then fetches its data by key.
-    n_queries, n_candidates = queries.count(), candidates.count()
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
-    slot = lambda c, n: F.pmod(F.xxhash64(c), F.lit(max(n, 1))).cast("int")
-    left = candidates.select("length", "ids", "data", slot("c", n_candidates).alias("cs"), spread(n_queries).alias("qs"))
-    right = queries.select("length", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"), slot("q", n_queries).alias("qs"), spread(n_candidates).alias("cs"))
+    queries = storage.written(_blocks(usable.join(wanted, "id"), QUERIES_PER_BLOCK), "queries")
+    n_candidates = candidates.count()
+    groups = max(1, -(-n_candidates // BLOCKS_PER_GROUP), min(n_candidates, 4 * vectors.sparkSession.sparkContext.defaultParallelism))
+    left = candidates.select("length", "ids", "data", F.pmod(F.xxhash64("c"), F.lit(groups)).cast("int").alias("group"))
+    right = queries.select("length", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    # The copies of the queries grow with the candidates, so they must never be broadcast.
+    left, right = (side.repartition(2 * groups, "group", "length") for side in (left, right))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +138,7 @@ def search(
                     ["query_id", "id", "score"],
                 )
 
-    met = left.join(right, ["cs", "qs", "length"]).select("length", "ids", "data", "q_ids", "q_data")
+    met = left.join(right.hint("merge"), ["group", "length"]).select("length", "ids", "data", "q_ids", "q_data")
     best = met.mapInArrow(compare, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

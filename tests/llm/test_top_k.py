@@ -36,3 +36,9 @@ def test_reading_stops_early_on_skewed_lists():
     lists = top_k.SortedLists(top_k.np.arange(4000), data)
     left = lists._left(top_k.np.ones(4), top_k.np.ones(4000, bool), 10)
     assert len(left) < 400 and set(top_k.np.argsort(-data.sum(axis=1))[:10]) <= set(left.tolist())
+
+
+def test_queries_are_never_broadcast(spark, capsys):
+    vectors = spark.range(300).selectExpr("id AS vec_id", "array(id % 7, id % 11) AS embedding")
+    top_k.search(vectors, vectors.vec_id % 100 == 0).explain()
+    assert "Broadcast" not in capsys.readouterr().out
