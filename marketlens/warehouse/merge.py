@@ -104,7 +104,8 @@ class BucketedTable:
                 typed.withColumn("bucket_id", _bucket_of(self.key, self.buckets))
                 .where(F.col("bucket_id").isin(present))
                 .repartition("bucket_id")
-                .write.partitionBy("bucket_id")
+                .write.option("compression", "zstd")
+                .partitionBy("bucket_id")
                 .parquet(base)
             )
         entries = [
