@@ -314,19 +314,23 @@ def regional_gaps_mart(
         raise ValueError("late_share must be 'rows' or 'orders'")
     order_place = (
         orders.select(
-            "order_id", "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date"
+            "order_id",
+            "customer_id",
+            is_late(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")).alias("late"),
         )
         .join(customers.select("customer_id", "customer_state", "customer_city"), "customer_id", "left")
         .select(
             "order_id",
             F.coalesce("customer_state", F.lit("")).alias("customer_state"),
             F.coalesce("customer_city", F.lit("")).alias("customer_city"),
-            is_late(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")).alias("late"),
+            "late",
         )
     )
     item_states = (
         items.select("order_id", "seller_id", "freight_value")
         .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        # Spread by order alone, the groups already lie where the join below needs them.
+        .repartition("order_id")
         .groupBy("order_id", F.coalesce("seller_state", F.lit("")).alias("seller_state"))
         .agg(
             F.count(F.lit(1)).alias("item_rows"),
